@@ -47,6 +47,7 @@ def product_flights(events: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "event_ts",
+        F.size("passengers").alias("_passenger_count"),
         F.posexplode("products").alias("_pos", "_product"),
     ).select(
         "file_name",
@@ -62,7 +63,7 @@ def product_flights(events: DataFrame) -> DataFrame:
             if name not in ("departureDate", "arrivalDate")
         ],
         "event_ts",
-        F.size("passengers").alias("_passenger_count"),
+        "_passenger_count",
     )
 
 

@@ -39,7 +39,7 @@ from aerolake.operators.latest import in_period, latest_per_pair, lower_bound
 from aerolake.session import use_utc
 
 # Flights of this many rows or fewer are broadcast to the history scan.
-FLIGHT_BROADCAST_ROWS = 1_000_000
+FLIGHT_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class LegOptions:
 
     carrier: str | None = "KL"
     origin_country: str | None = "Netherlands"
-    status: str = "CONFIRMED"
+    status: str | None = "CONFIRMED"
     start: str | None = None
     end: str | None = None
     include_end_day: bool = False
@@ -99,12 +99,13 @@ def select_flights(
 
 
 def current_status(history: DataFrame, options: LegOptions) -> DataFrame:
-    """Current status rows of the wanted status inside the period (if any)."""
+    """Current status rows of the wanted status (any when None) inside the period."""
     bound = lower_bound(options.start, options.end)
     if bound is not None:
         history = history.where(bound)
-    latest = latest_per_pair(history)
-    kept = latest.where(matches(F.col("bookingStatus"), options.status, options.ignore_case))
+    kept = latest_per_pair(history)
+    if options.status is not None:
+        kept = kept.where(matches(F.col("bookingStatus"), options.status, options.ignore_case))
     period = in_period(options.start, options.end, options.include_end_day)
     return kept.where(period) if period is not None else kept
 

@@ -62,7 +62,7 @@ def airport_by_iata(airports: DataFrame) -> DataFrame:
     ``IATA, airport_id, Country, Timezone, TZ``.
     """
     rank = Window.partitionBy("IATA").orderBy(
-        F.col("`Airport ID`").asc_nulls_last(),
+        F.col("airport_id").asc_nulls_last(),
         F.col("Country").asc_nulls_last(),
         F.col("Timezone").asc_nulls_last(),
         F.col("TZ").asc_nulls_last(),

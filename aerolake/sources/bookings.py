@@ -15,15 +15,15 @@ rejected with a reason:
   included);
 * ``wrong_type`` -- a known field holds the wrong JSON type.
 
-Validation runs on Spark's VARIANT type: each line is parsed once with
-``try_parse_json`` and the typed event struct is cast from the same parsed
-value, so no Python runs per line.
+Validation and parsing are built-in JVM expressions (``try_parse_json`` and
+a strict ``from_json``); no Python runs per line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.functions.timeparse import parse_event_time
 from aerolake.schemas import (
@@ -41,114 +41,104 @@ REJECT_REASONS = (BLANK, NOT_JSON, WRONG_TYPE)
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "value"]
 
-_TRAVEL_RECORD = "$.event.DataElement.travelrecord"
-
 # JSON white space around the single object of a line.
 _ONE_OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
-def _kind_in(expr: str, *kinds: str) -> str:
-    """SQL: the variant at ``expr`` is absent, JSON null or one of ``kinds``."""
-    allowed = ", ".join(f"'{k}'" for k in ("VOID",) + kinds)
-    return f"coalesce(schema_of_variant({expr}) IN ({allowed}), true)"
-
-
-def _is_object(expr: str) -> str:
-    return f"(try_variant_get({expr}, '$', 'map<string, variant>') IS NOT NULL)"
-
-
-def _is_array(expr: str) -> str:
-    return f"(try_variant_get({expr}, '$', 'array<variant>') IS NOT NULL)"
-
-
-def _object_or_null(expr: str) -> str:
-    return f"({_kind_in(expr)} OR {_is_object(expr)})"
-
-
-def _array_or_null(expr: str) -> str:
-    return f"({_kind_in(expr)} OR {_is_array(expr)})"
+def _variant_leaves(dt: T.DataType) -> T.DataType:
+    """The same nested type with every string leaf read as VARIANT."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _variant_leaves(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_variant_leaves(dt.elementType))
+    if isinstance(dt, T.StringType):
+        return T.VariantType()
+    return dt
+
+
+# Strict JSON: no single quotes, no NaN/Infinity; a type clash marks the record corrupt.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# The event schema with string fields as VARIANT, so a number or object where
+# a string belongs can be told apart from a string; integers, objects and
+# arrays are checked by the JSON reader itself.
+_TYPE_PROBE = T.StructType(
+    _variant_leaves(BOOKING_EVENT).fields + [T.StructField("_corrupt_record", T.StringType())]
+)
 
 
-def _field(expr: str, name: str) -> str:
-    return f"variant_get({expr}, '$.{name}')"
+def _is_text(expr: str) -> str:
+    """SQL: the VARIANT field ``expr`` is absent, JSON null or a JSON string."""
+    return f"coalesce(schema_of_variant({expr}) IN ('STRING', 'VOID'), true)"
 
 
-def _elements_all(expr: str, element_check: str) -> str:
-    """SQL: every element of the array at ``expr`` passes ``element_check(e)``."""
-    return (
-        f"coalesce(forall(try_variant_get({expr}, '$', 'array<variant>'), "
-        f"e -> {element_check}), true)"
+def _strings_ok(probe: str) -> str:
+    """SQL: every string field of the parsed probe holds a JSON string (or null)."""
+    record = f"{probe}.event.DataElement.travelrecord"
+    passenger = " AND ".join(
+        _is_text(f"p.{name}") for name in PASSENGER_FIELDS if name not in PASSENGER_INTEGER_FIELDS
     )
-
-
-def _passenger_ok(e: str) -> str:
-    checks = [
-        _kind_in(_field(e, name), "BIGINT" if name in PASSENGER_INTEGER_FIELDS else "STRING")
-        for name in PASSENGER_FIELDS
-    ]
-    return f"({_object_or_null(e)} AND " + " AND ".join(checks) + ")"
-
-
-def _product_ok(e: str) -> str:
-    flight = _field(e, "flight")
-    flight_checks = [_kind_in(_field(flight, name), "STRING") for name in FLIGHT_FIELDS]
+    flight = " AND ".join(_is_text(f"x.flight.{name}") for name in FLIGHT_FIELDS)
     return (
-        f"({_object_or_null(e)} AND {_kind_in(_field(e, 'bookingStatus'), 'STRING')} "
-        f"AND {_object_or_null(flight)} AND " + " AND ".join(flight_checks) + ")"
-    )
-
-
-def _types_ok(doc: str) -> str:
-    """SQL: every known field of the parsed event ``doc`` has its documented type."""
-    record = f"variant_get({doc}, '{_TRAVEL_RECORD}')"
-    passengers = f"variant_get({doc}, '{_TRAVEL_RECORD}.passengersList')"
-    products = f"variant_get({doc}, '{_TRAVEL_RECORD}.productsList')"
-    return " AND ".join(
-        [
-            _kind_in(_field(doc, "timestamp"), "STRING"),
-            _object_or_null(f"variant_get({doc}, '$.event')"),
-            _object_or_null(f"variant_get({doc}, '$.event.DataElement')"),
-            _object_or_null(record),
-            _array_or_null(passengers),
-            _array_or_null(products),
-            _elements_all(passengers, _passenger_ok("e")),
-            _elements_all(products, _product_ok("e")),
-        ]
+        f"{_is_text(probe + '.timestamp')}"
+        f" AND coalesce(forall({record}.passengersList, p -> p IS NULL OR ({passenger})), true)"
+        f" AND coalesce(forall({record}.productsList, x -> x IS NULL OR"
+        f" ({_is_text('x.bookingStatus')} AND (x.flight IS NULL OR ({flight})))), true)"
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a valid line) and the parsed ``event`` struct.
 
-    ``event`` is NULL for rejected lines.  The value is wrapped in brackets
-    before parsing so that text after the first object (``{...} junk``) makes
-    the parse fail instead of being ignored.
+    Three checks, each a built-in JVM expression:
+
+    * syntax -- the value wrapped in brackets must parse as a JSON array of
+      exactly one element, and the text must start with ``{`` and end with
+      ``}``, so text after the first object (``{...} junk``) is caught;
+    * types  -- a strict ``from_json`` into the event schema flags integers,
+      objects and arrays of the wrong type;
+    * strings -- string fields are read as VARIANT and must hold JSON strings.
+
+    Both parses sit behind a one-row ``inline`` so the optimizer cannot copy
+    them into pushed-down filters; each line is parsed once per pass.
+    ``event`` is NULL for rejected lines.
     """
     use_utc(lines.sparkSession)
-    wrapped = F.expr("try_parse_json(concat('[', value, ']'))")
-    doc = "variant_get(_wrapped, '$[0]')"
-    one_value = F.expr("size(try_variant_get(_wrapped, '$', 'array<variant>')) = 1")
-    shaped = F.col("value").rlike(_ONE_OBJECT_SHAPE)
+    keep = list(lines.columns)
+    parsed = lines.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.expr("try_parse_json(concat('[', value, ']'))").alias("_wrapped"),
+                    F.from_json(F.col("value"), _TYPE_PROBE, _JSON_OPTIONS).alias("_probe"),
+                )
+            )
+        ),
+    )
+    one_object = (
+        F.col("_wrapped").isNotNull()
+        & F.expr("variant_get(_wrapped, '$[1]') IS NULL")
+        & F.col("value").rlike(_ONE_OBJECT_SHAPE)
+    )
+    well_typed = F.col("_probe._corrupt_record").isNull() & F.expr(_strings_ok("_probe"))
     reason = (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit(BLANK))
-        .when(
-            F.col("_wrapped").isNull()
-            | ~F.coalesce(one_value, F.lit(False))
-            | ~shaped
-            | ~F.expr(_is_object(doc)),
-            F.lit(NOT_JSON),
-        )
-        .when(~F.expr(_types_ok(doc)), F.lit(WRONG_TYPE))
+        .when(~one_object, F.lit(NOT_JSON))
+        .when(~well_typed, F.lit(WRONG_TYPE))
     )
     event = F.when(
-        F.col("reason").isNull(),
-        F.expr(f"variant_get({doc}, '$', '{BOOKING_EVENT.simpleString()}')"),
+        F.col("reason").isNull(), F.from_json(F.col("value"), BOOKING_EVENT, _JSON_OPTIONS)
     )
     return (
-        lines.withColumn("_wrapped", wrapped)
-        .withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
+        .drop("_wrapped", "_probe")
         .withColumn("event", event)
-        .drop("_wrapped")
     )
 
 
