@@ -29,10 +29,14 @@ def status_events_of(lines: DataFrame) -> DataFrame:
     return normalize.staged_status_events(valid_events(lines))
 
 
+def enrich_with_airports_of(staged: DataFrame, airport_codes: DataFrame) -> DataFrame:
+    """Staged flights with origin and destination country and offset, in store columns."""
+    return enrich_with_airports(staged, airport_codes).select(*FLIGHT_STORE_COLUMNS)
+
+
 def enriched_flights_of(lines: DataFrame, airport_codes: DataFrame) -> DataFrame:
     """Staged flights of a delivery with origin and destination country and offset."""
-    flights = normalize.staged_flights(valid_events(lines))
-    return enrich_with_airports(flights, airport_codes).select(*FLIGHT_STORE_COLUMNS)
+    return enrich_with_airports_of(normalize.staged_flights(valid_events(lines)), airport_codes)
 
 
 def merged_flight_store(flight_store: DataFrame, batch_flights: DataFrame) -> DataFrame:
@@ -50,9 +54,14 @@ def _all_not_null(cols: list[str]) -> Column:
 
 
 def merged_status_history(history: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """History plus batch events that are not stored yet (insert-if-absent).
+    """History plus batch events that are not stored yet (insert-if-absent)."""
+    return history.select(*STATUS_COLUMNS).unionByName(new_status_events(history, batch_events))
+
+
+def new_status_events(history: DataFrame, batch_events: DataFrame) -> DataFrame:
+    """Batch events with no stored row equal in all four columns.
 
-    A batch row with a NULL key part matches nothing and is added as is.
+    A batch row with a NULL key part matches nothing and is always new.
     Only fully keyed rows take part in the anti join, so NULL-key rows never
     pile up in one shuffle partition.  When the history carries the
     ``event_date`` partition column, the join also matches on it, which lets
@@ -68,7 +77,7 @@ def merged_status_history(history: DataFrame, batch_events: DataFrame) -> DataFr
         fresh = keyed.join(stored.select(*keys, "event_date"), keys + ["event_date"], "left_anti").drop("event_date")
     else:
         fresh = keyed.join(stored.select(*keys), keys, "left_anti")
-    return history.select(*keys).unionByName(fresh).unionByName(unkeyed)
+    return fresh.unionByName(unkeyed)
 
 
 def quality_by_file(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:

@@ -1,0 +1,283 @@
+"""The delivery pipeline: raw files to stores to reports, restartable step by step.
+
+One delivery runs these steps in order, each recorded in the warehouse when
+it completes, so a restart skips finished steps:
+
+1. ``load_airports``   -- replace the airports table from the airport file;
+2. ``extract``         -- validate and normalize booking lines into staging,
+   and set rejected lines aside in quarantine;
+3. ``load_flights``    -- enrich staged flights and upsert the flight store;
+4. ``load_passengers`` -- upsert the passenger store;
+5. ``load_history``    -- add new status events as this delivery's batch;
+6. ``reports``         -- write both reports as single CSV files;
+7. ``archive``         -- move the delivered files to the archive.
+
+A missing or empty input skips the steps that depend on it; the reports
+still run over the unchanged stores.  Upserts are idempotent and the history
+batch is written once per delivery id, so rerunning a step after a stop
+yields what one uninterrupted run would.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolake.operators import normalize
+from aerolake.plans import delivery as steps
+from aerolake.plans.legs import LegOptions
+from aerolake.plans.reports import (
+    COUNTRY_KEYS,
+    WEEKDAY_SEASON_KEYS,
+    demographics_report,
+    weekday_season_report,
+)
+from aerolake.sources.airports import airport_by_iata, airports_from_lines
+from aerolake.sources.bookings import classify_lines, events_of
+from aerolake.sources.sinks import report_order, write_quarantine, write_report_csv, write_staging
+from aerolake.sources.warehouse import Warehouse
+
+AIRPORTS = "airports"
+FLIGHTS = "flights"
+PASSENGERS = "passengers"
+
+STEPS = [
+    "load_airports",
+    "extract",
+    "load_flights",
+    "load_passengers",
+    "load_history",
+    "reports",
+    "archive",
+]
+
+
+@dataclass
+class Delivery:
+    """One delivery: its id, booking lines, airport file lines and files to archive.
+
+    ``booking_lines`` has ``file_name, line_no, received_at, value``;
+    ``airport_lines`` has ``line_no, line``.  Either may be None when the
+    delivery lacks it.  ``files`` are the delivered paths archived at the end.
+    """
+
+    run_id: str
+    booking_lines: DataFrame | None
+    airport_lines: DataFrame | None = None
+    files: list[str] = field(default_factory=list)
+    archive_dir: str | None = None
+
+
+@dataclass
+class RunResult:
+    steps_run: list[str]
+    steps_skipped: list[str]
+    rejected_lines: int = 0
+    empty_delivery: bool = False
+
+
+def load_airports(wh: Warehouse, airport_lines: DataFrame | None) -> bool:
+    """Replace the airports table; a missing or empty file leaves it unchanged."""
+    if airport_lines is None:
+        return False
+    airports = airports_from_lines(airport_lines)
+    if airports.isEmpty():
+        return False
+    wh.publish(AIRPORTS, airports)
+    return True
+
+
+STAGED_PASSENGERS = "staging/passengers"
+STAGED_FLIGHTS = "staging/flights"
+STAGED_EVENTS = "staging/status_events"
+
+
+def extract(wh: Warehouse, d: Delivery) -> tuple[bool, int]:
+    """Write staging and quarantine; returns (has valid events, rejected lines).
+
+    The delivery is parsed once: the classified lines are persisted and feed
+    quarantine and all three staged entities, then released.
+    """
+    if d.booking_lines is None:
+        return False, 0
+    classified = classify_lines(d.booking_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = classified.agg(
+            F.count_if(F.col("reason").isNull()).alias("valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        ).first()
+        rejected = counts["rejected"]
+        if rejected:
+            write_quarantine(
+                classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason"),
+                wh.path("quarantine", d.run_id),
+            )
+        if counts["valid"] == 0:
+            return False, rejected
+        events = events_of(classified)
+        write_staging(normalize.staged_passengers(events), wh.path(STAGED_PASSENGERS))
+        write_staging(normalize.staged_flights(events), wh.path(STAGED_FLIGHTS))
+        write_staging(normalize.staged_status_events(events), wh.path(STAGED_EVENTS))
+        return True, rejected
+    finally:
+        classified.unpersist()
+
+
+def load_flights(wh: Warehouse) -> None:
+    """Enrich staged flights from the current airports and upsert the flight store."""
+    spark = wh.spark
+    batch = spark.read.parquet(wh.path(STAGED_FLIGHTS))
+    airports = wh.read(AIRPORTS)
+    if airports is None:
+        raise RuntimeError("no airports table; load the airport file first")
+    enriched = steps.enrich_with_airports_of(batch, airport_by_iata(airports))
+    stored = wh.read(FLIGHTS)
+    merged = enriched if stored is None else steps.merged_flight_store(stored, enriched)
+    wh.publish(FLIGHTS, merged)
+
+
+def load_passengers(wh: Warehouse) -> None:
+    """Upsert staged passengers into the passenger store."""
+    batch = wh.spark.read.parquet(wh.path(STAGED_PASSENGERS))
+    stored = wh.read(PASSENGERS)
+    merged = batch if stored is None else steps.merged_passenger_store(stored, batch)
+    wh.publish(PASSENGERS, merged)
+
+
+def load_history(wh: Warehouse, run_id: str) -> None:
+    """Add this delivery's new status events as history batch ``run_id``.
+
+    The anti join reads the history without this delivery's own batch, so a
+    rerun after a stopped write gives the same batch again.
+    """
+    batch = wh.spark.read.parquet(wh.path(STAGED_EVENTS))
+    stored = wh.read_history(exclude_batch=run_id)
+    if stored is None:
+        fresh = batch
+    else:
+        fresh = steps.new_status_events(stored, batch)
+    wh.append_history(run_id, fresh)
+
+
+def current_stores(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    history = wh.read_history()
+    flights = wh.read(FLIGHTS)
+    passengers = wh.read(PASSENGERS)
+    if history is None or flights is None or passengers is None:
+        raise RuntimeError("stores are missing; load a delivery first")
+    return history.drop("event_date"), flights, passengers
+
+
+def write_reports(wh: Warehouse, options: LegOptions) -> None:
+    history, flights, passengers = current_stores(wh)
+    weekly = weekday_season_report(history, flights, passengers, options)
+    write_report_csv(weekly, wh.path("reports", "country_weekday_season"), report_order(WEEKDAY_SEASON_KEYS))
+    countries = demographics_report(history, flights, passengers, options)
+    write_report_csv(countries, wh.path("reports", "country_demographics"), report_order(COUNTRY_KEYS))
+
+
+def archive(wh: Warehouse, files: list[str], archive_dir: str | None) -> int:
+    """Move delivered files into the archive folder; returns how many moved."""
+    if not archive_dir:
+        return 0
+    moved = 0
+    for path in files:
+        if wh.exists(path):
+            name = path.rstrip("/").rsplit("/", 1)[-1]
+            moved += wh.rename(path, f"{archive_dir.rstrip('/')}/{name}")
+    return moved
+
+
+def run_delivery(
+    spark: SparkSession,
+    warehouse_root: str,
+    delivery: Delivery,
+    options: LegOptions = LegOptions(),
+    stop_after: str | None = None,
+) -> RunResult:
+    """Run (or resume) one delivery through every step.
+
+    Finished steps recorded for ``delivery.run_id`` are skipped.
+    ``stop_after`` ends the run after the named step, which lets callers
+    split a delivery across sessions.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    run, skipped = [], []
+    result = RunResult(run, skipped)
+    for step in STEPS:
+        if wh.step_done(delivery.run_id, step):
+            skipped.append(step)
+            if step == "extract" and wh.step_done(delivery.run_id, "extract.empty"):
+                result.empty_delivery = True
+        elif step == "load_airports":
+            load_airports(wh, delivery.airport_lines)
+            wh.mark_step(delivery.run_id, step)
+            run.append(step)
+        elif step == "extract":
+            has_events, rejected = extract(wh, delivery)
+            result.rejected_lines = rejected
+            if not has_events:
+                result.empty_delivery = True
+                wh.mark_step(delivery.run_id, "extract.empty")
+            wh.mark_step(delivery.run_id, step)
+            run.append(step)
+        elif step in ("load_flights", "load_passengers", "load_history"):
+            if result.empty_delivery:
+                skipped.append(step)
+            else:
+                if step == "load_flights":
+                    load_flights(wh)
+                elif step == "load_passengers":
+                    load_passengers(wh)
+                else:
+                    load_history(wh, delivery.run_id)
+                run.append(step)
+            wh.mark_step(delivery.run_id, step)
+        elif step == "reports":
+            write_reports(wh, options)
+            wh.mark_step(delivery.run_id, step)
+            run.append(step)
+        elif step == "archive":
+            archive(wh, delivery.files, delivery.archive_dir)
+            wh.mark_step(delivery.run_id, step)
+            run.append(step)
+        if stop_after == step:
+            break
+    return result
+
+
+def seed_warehouse(
+    spark: SparkSession,
+    warehouse_root: str,
+    flights: DataFrame,
+    passengers: DataFrame,
+    history: DataFrame,
+    airport_lines: DataFrame | None = None,
+) -> Warehouse:
+    """Create a warehouse whose stores start as the given tables.
+
+    Used when stores already exist elsewhere (for example exported by an
+    earlier system): they become version 1 and history batch ``initial``.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    wh.publish(FLIGHTS, flights)
+    wh.publish(PASSENGERS, passengers)
+    wh.append_history("initial", history)
+    if airport_lines is not None:
+        wh.publish(AIRPORTS, airports_from_lines(airport_lines))
+    return wh
+
+
+def report_from_warehouse(spark: SparkSession, warehouse_root: str, options: LegOptions = LegOptions()) -> DataFrame:
+    """The weekday-and-season report over a warehouse's current stores."""
+    history, flights, passengers = current_stores(Warehouse(spark, warehouse_root))
+    return weekday_season_report(history, flights, passengers, options)
+
+
+def history_from_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The warehouse's current status history (four columns)."""
+    history, _, _ = current_stores(Warehouse(spark, warehouse_root))
+    return history.select("uci", "bookingStatus", "flight_id", "event_ts")

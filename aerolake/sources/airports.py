@@ -74,3 +74,10 @@ def airport_by_iata(airports: DataFrame) -> DataFrame:
         .where("_rank = 1")
         .drop("_rank")
     )
+
+
+def read_airport_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Airport file lines (``line_no, line``) from every file under ``path``."""
+    from aerolake.sources.bookings import read_text_lines
+
+    return read_text_lines(spark, path).select("line_no", F.col("value").alias("line"))

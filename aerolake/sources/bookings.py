@@ -151,6 +151,20 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def events_of(classified: DataFrame) -> DataFrame:
+    """Valid events of already classified lines (see :func:`valid_events`)."""
+    record = F.col("event.event.DataElement.travelrecord")
+    return classified.where(F.col("reason").isNull()).select(
+        "file_name",
+        "line_no",
+        "received_at",
+        F.col("event.timestamp").alias("timestamp"),
+        parse_event_time(F.col("event.timestamp")).alias("event_ts"),
+        record.getField("passengersList").alias("passengers"),
+        record.getField("productsList").alias("products"),
+    )
+
+
 def valid_events(lines: DataFrame) -> DataFrame:
     """One row per valid line with its parsed event.
 
@@ -158,20 +172,7 @@ def valid_events(lines: DataFrame) -> DataFrame:
     ``event_ts`` (parsed, NULL unless exactly ``yyyy-MM-ddTHH:mm:ss.SSSZ``),
     ``passengers`` and ``products`` (arrays of structs, possibly NULL).
     """
-    record = F.col("event.event.DataElement.travelrecord")
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(
-            "file_name",
-            "line_no",
-            "received_at",
-            F.col("event.timestamp").alias("timestamp"),
-            parse_event_time(F.col("event.timestamp")).alias("event_ts"),
-            record.getField("passengersList").alias("passengers"),
-            record.getField("productsList").alias("products"),
-        )
-    )
+    return events_of(classify_lines(lines))
 
 
 def read_booking_files(spark: SparkSession, path: str) -> DataFrame:
@@ -182,18 +183,7 @@ def read_booking_files(spark: SparkSession, path: str) -> DataFrame:
     Hadoop-compatible path; the file listing and text scan are Spark's.
     """
     use_utc(spark)
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    return number_lines(raw)
+    return read_text_lines(spark, path)
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -221,3 +211,24 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "received_at",
         "value",
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of every text file under ``path``.
+
+    Lines end at ``\\n`` only, so a stray carriage return inside a line stays
+    part of it.  Columns: ``file_name, line_no, received_at, value``.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+    )
+    return number_lines(raw)
