@@ -67,12 +67,13 @@ def product_flights(events: DataFrame) -> DataFrame:
     )
 
 
-def explode_passenger_legs(events: DataFrame) -> DataFrame:
+def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per (product, passenger) pair of each event.
 
     Columns: ``file_name, line_no, product_pos, passenger_pos, uci,
-    bookingStatus, flight_id, event_ts``.  Only the passenger id is carried
-    through the pairing, so the fan-out stays narrow.
+    bookingStatus, flight_id, event_ts`` plus any raw ``flight_fields``.
+    Only the passenger id is carried through the pairing, so the fan-out
+    stays narrow.
     """
     flight = F.col("_product").getField("flight")
     products = events.select(
@@ -89,6 +90,7 @@ def explode_passenger_legs(events: DataFrame) -> DataFrame:
         F.col("_product").getField("bookingStatus").alias("bookingStatus"),
         flight_key(flight).alias("flight_id"),
         "event_ts",
+        *[flight.getField(name).alias(name) for name in flight_fields],
         F.posexplode("_ucis").alias("_passenger_pos", "uci"),
     ).select(
         "file_name",
@@ -99,6 +101,7 @@ def explode_passenger_legs(events: DataFrame) -> DataFrame:
         "bookingStatus",
         "flight_id",
         "event_ts",
+        *flight_fields,
     )
 
 

@@ -111,6 +111,37 @@ class Warehouse:
         df.write.mode("overwrite").parquet(target)
         return target
 
+    # -- tables versioned by micro-batch --------------------------------------
+
+    def write_version(self, name: str, version: int, df: DataFrame) -> str:
+        """Write version ``version`` of table ``name`` (replacing an unfinished one)."""
+        target = self.path(name, f"v={version}")
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+    def read_version(self, name: str, version: int) -> DataFrame | None:
+        path = self.path(name, f"v={version}")
+        return self.spark.read.parquet(path) if self.exists(f"{path}/{SUCCESS}") else None
+
+    def write_batch(self, name: str, batch_id: str, df: DataFrame) -> str:
+        """Write the rows one micro-batch adds to append-only table ``name``."""
+        target = self.path(name, f"batch={batch_id}")
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+    def read_batches(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Complete batches of append-only table ``name`` (numeric ids below ``before``)."""
+        ids = []
+        for child in self.children(self.path(name)):
+            m = _BATCH.match(child)
+            if m and self.exists(self.path(name, child, SUCCESS)):
+                if before is None or (m.group(1).isdigit() and int(m.group(1)) < before):
+                    ids.append(m.group(1))
+        if not ids:
+            return None
+        base = self.path(name)
+        return self.spark.read.option("basePath", base).parquet(*[f"{base}/batch={b}" for b in ids])
+
     # -- the append-only status history --------------------------------------
 
     HISTORY = "status_history"
