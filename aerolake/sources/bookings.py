@@ -92,53 +92,87 @@ def _strings_ok(probe: str) -> str:
     )
 
 
+# Names of the fields that must hold JSON strings.
+_STRING_FIELDS = ["timestamp", "bookingStatus"] + [
+    n for n in PASSENGER_FIELDS if n not in PASSENGER_INTEGER_FIELDS
+] + FLIGHT_FIELDS
+
+# A known string field followed by something other than a string or null.  A
+# line without such a match (and without \u escapes, which could spell a key
+# differently) cannot hold a non-string in a string field.
+_SUSPECT_STRING = r'"(' + "|".join(_STRING_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*[^" \t\r\nn]'
+
+_EVENT_WITH_ERRORS = T.StructType(
+    BOOKING_EVENT.fields + [T.StructField("_corrupt_record", T.StringType())]
+)
+
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer partitions.
+
+    Parsing JSON is CPU-bound, and a small delivery stored as one file scans
+    as one partition.  Such inputs are redistributed round-robin before
+    parsing; large deliveries already arrive in many splits and are left as
+    they are, so no extra shuffle happens at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a valid line) and the parsed ``event`` struct.
 
-    Three checks, each a built-in JVM expression:
+    Per line the common path costs one JSON tokenization and one parse:
 
-    * syntax -- the value wrapped in brackets must parse as a JSON array of
-      exactly one element, and the text must start with ``{`` and end with
-      ``}``, so text after the first object (``{...} junk``) is caught;
+    * syntax -- the value wrapped in brackets must be a JSON array of exactly
+      one element (``json_array_length``), and the text must start with
+      ``{`` and end with ``}``, so text after the first object is caught;
     * types  -- a strict ``from_json`` into the event schema flags integers,
-      objects and arrays of the wrong type;
-    * strings -- string fields are read as VARIANT and must hold JSON strings.
-
-    Both parses sit behind a one-row ``inline`` so the optimizer cannot copy
-    them into pushed-down filters; each line is parsed once per pass.
+      objects and arrays of the wrong type and yields the event itself;
+    * strings -- a cheap pattern finds lines where a string field might hold
+      a number, boolean, object or array; only those are re-read with string
+      fields as VARIANT and checked exactly.
+
+    Lines that fail the strict parse are re-checked with ``try_parse_json``
+    to tell unreadable text from wrong types.  The parse sits behind a one-row
+    ``inline`` so the optimizer cannot copy it into pushed-down filters.
     ``event`` is NULL for rejected lines.
     """
     use_utc(lines.sparkSession)
+    lines = spread_for_parsing(lines)
     keep = list(lines.columns)
     parsed = lines.select(
         *keep,
         F.inline(
             F.array(
                 F.struct(
-                    F.expr("try_parse_json(concat('[', value, ']'))").alias("_wrapped"),
-                    F.from_json(F.col("value"), _TYPE_PROBE, _JSON_OPTIONS).alias("_probe"),
+                    F.expr("json_array_length(concat('[', value, ']'))").alias("_elements"),
+                    F.from_json(F.col("value"), _EVENT_WITH_ERRORS, _JSON_OPTIONS).alias("_parsed"),
                 )
             )
         ),
     )
-    one_object = (
-        F.col("_wrapped").isNotNull()
-        & F.expr("variant_get(_wrapped, '$[1]') IS NULL")
-        & F.col("value").rlike(_ONE_OBJECT_SHAPE)
-    )
-    well_typed = F.col("_probe._corrupt_record").isNull() & F.expr(_strings_ok("_probe"))
+    one_object = F.coalesce(F.col("_elements") == 1, F.lit(False)) & F.col("value").rlike(_ONE_OBJECT_SHAPE)
+    suspect = F.col("value").rlike(_SUSPECT_STRING) | F.col("value").contains("\\u")
+    options = ", ".join(f"'{k}', '{v}'" for k, v in _JSON_OPTIONS.items())
+    probe = f"from_json(value, '{_TYPE_PROBE.simpleString()}', map({options}))"
+    strings_ok = F.when(~suspect, F.lit(True)).otherwise(F.expr(_strings_ok(probe)))
+    well_typed = F.col("_parsed._corrupt_record").isNull() & strings_ok
+    strictly_readable = F.expr("try_parse_json(concat('[', value, ']')) IS NOT NULL")
     reason = (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit(BLANK))
         .when(~one_object, F.lit(NOT_JSON))
-        .when(~well_typed, F.lit(WRONG_TYPE))
-    )
-    event = F.when(
-        F.col("reason").isNull(), F.from_json(F.col("value"), BOOKING_EVENT, _JSON_OPTIONS)
+        .when(well_typed, F.lit(None).cast("string"))
+        .when(~strictly_readable, F.lit(NOT_JSON))
+        .otherwise(F.lit(WRONG_TYPE))
     )
+    event = F.when(F.col("reason").isNull(), F.col("_parsed").dropFields("_corrupt_record"))
     return (
         parsed.withColumn("reason", reason)
-        .drop("_wrapped", "_probe")
         .withColumn("event", event)
+        .drop("_elements", "_parsed")
     )
 
 
