@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 # Dimensions at or below this many rows are broadcast to every task; larger
 # ones are joined by shuffle.  Airport files hold a few thousand rows.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Inputs whose planned size (compressed scan bytes of the projected columns)
+# is below this are broadcast without counting.
+BROADCAST_ESTIMATE_BYTES = 8 * 1024 * 1024
+
+
+def planned_size(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows.
+    """``(broadcast(df), True)`` when ``df`` is provably small.
 
-    Counts the rows first (a cheap job over a small, pruned input) so the
-    broadcast has a proven bound; otherwise returns ``(df, False)`` and the
-    caller's join shuffles instead.
+    Small means a planned size under ``BROADCAST_ESTIMATE_BYTES`` (free), or
+    else at most ``max_rows`` rows by an actual count over the pruned input.
+    Otherwise returns ``(df, False)`` and the caller's join shuffles instead.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = planned_size(df) <= BROADCAST_ESTIMATE_BYTES or df.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(df) if small else df), small
 
 
