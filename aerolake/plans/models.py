@@ -32,19 +32,23 @@ def pair_features(history: DataFrame, flights: DataFrame, passengers: DataFrame)
 
     Only events up to the pair's last CONFIRMED event count, so a pair that
     is confirmed now and a pair that was confirmed and later cancelled are
-    described the same way.  ``label`` is 1 when the current status is
+    described the same way.  Every pair with a confirmation gets a row.  ``label`` is 1 when the current status is
     CANCELLED, 0 when it is CONFIRMED, NULL otherwise.
     """
-    timed = history.where(F.col("uci").isNotNull() & F.col("event_ts").isNotNull())
-    latest = latest_per_pair(timed).select(
+    known = history.where(F.col("uci").isNotNull())
+    latest = latest_per_pair(known).select(
         "uci", "flight_id", F.col("bookingStatus").alias("current_status")
     )
     last_confirmed = (
-        timed.where(F.col("bookingStatus") == "CONFIRMED")
+        known.where(F.col("bookingStatus") == "CONFIRMED")
         .groupBy("uci", "flight_id")
         .agg(F.max("event_ts").alias("confirmed_at"))
     )
-    prefix = timed.join(last_confirmed, ["uci", "flight_id"]).where(F.col("event_ts") <= F.col("confirmed_at"))
+    # Events without a time cannot be placed in the sequence; they count as
+    # part of it, as do all events of a pair whose confirmations are untimed.
+    prefix = known.join(last_confirmed, ["uci", "flight_id"]).where(
+        F.col("event_ts").isNull() | F.col("confirmed_at").isNull() | (F.col("event_ts") <= F.col("confirmed_at"))
+    )
     status = F.col("bookingStatus")
     seq = prefix.groupBy("uci", "flight_id", "confirmed_at").agg(
         F.count(F.lit(1)).cast("double").alias("events"),
