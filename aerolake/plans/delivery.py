@@ -116,7 +116,7 @@ def quality_by_file(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
         F.count_if(valid & F.col("event_ts").isNull()).alias("no_time"),
     )
     firsts = (
-        lines.groupBy("value")
+        lines.groupBy(line_digest().alias("_digest"))
         .agg(F.min(F.struct("received_at", "file_name", "line_no")).alias("_first"))
         .groupBy(F.col("_first.file_name").alias("file_name"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
@@ -152,21 +152,30 @@ def late_events(lines: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     )
 
 
+def line_digest() -> Column:
+    """MD5 of a line's UTF-8 bytes (16 bytes), the key lines are compared by.
+
+    Grouping by the digest instead of the text moves 16 bytes per line
+    through the shuffle instead of the whole line.
+    """
+    return F.unhex(F.md5(F.col("value")))
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Byte-identical non-blank lines delivered more than once.
 
-    Two map-side combined aggregations -- per (value, file), then per value --
-    give copies, distinct files and first and last arrival without ever
-    gathering one value's lines in a task.
+    Two map-side combined aggregations -- per (line digest, file), then per
+    digest -- give copies, distinct files and first and last arrival without
+    ever gathering one value's lines in a task.
     """
     order = F.struct("received_at", "file_name", "line_no")
     per_file = (
         lines.where(~F.col("value").rlike(r"^\s*$"))
-        .groupBy("value", "file_name")
+        .groupBy(line_digest().alias("_digest"), "file_name")
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
     )
     return (
-        per_file.groupBy("value")
+        per_file.groupBy("_digest")
         .agg(
             F.sum("_n").alias("copies"),
             F.count(F.lit(1)).alias("files"),
@@ -175,7 +184,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
         .select(
-            F.md5(F.col("value")).alias("value_md5"),
+            F.lower(F.hex("_digest")).alias("value_md5"),
             "copies",
             "files",
             F.col("_first.file_name").alias("first_file"),
