@@ -65,11 +65,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``min`` aggregations.
     """
     current = _cut(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -156,13 +159,14 @@ def weighted_pagerank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        updated = _cut(
-            nodes.join(incoming, nodes["node"] == incoming["dst"], "left").select(
-                "node",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            )
+        updated = nodes.join(incoming, nodes["node"] == incoming["dst"], "left").select(
+            "node",
+            "dangling",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
         )
+        # A reliable checkpoint per round keeps each round's plan small (a
+        # cached chain would grow the plan the optimizer analyzes every round).
+        updated = _cut(updated)
         stats = (
             updated.join(ranks.select("node", F.col("rank").alias("_old")), "node")
             .agg(
