@@ -13,7 +13,7 @@ import pytest
 
 from aerolake.functions.calendar import EXACT_OFFSET, IANA
 from aerolake.plans.legs import LegOptions
-from aerolake.plans.pipeline import Delivery, current_stores, run_delivery
+from aerolake.plans.runs import Delivery, current_stores, run_delivery
 from aerolake.plans.reports import demographics_report, weekday_season_report
 from aerolake.sources.airports import airport_by_iata, read_airport_lines
 from aerolake.sources.bookings import read_booking_files
