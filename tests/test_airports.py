@@ -79,3 +79,79 @@ def test_airport_data_issues(spark, sf001, airport_lines):
             issues.append("bad_number")
         expected += [(n, issue, line) for issue in issues]
     assert_same(rows_of(audits.airport_data_issues(spark, sf001)), tuples(expected))
+
+
+def _airport_codes(airport_lines):
+    best = {}
+    for _, line in airport_lines:
+        row = _parse(line)[0]
+        if row[4] is None:
+            continue
+        key = (row[0] is None, row[0] if row[0] is not None else 0, row[3] or "", row[9] or 0, row[11] or "")
+        if row[4] not in best or key < best[row[4]][0]:
+            best[row[4]] = (key, row)
+    return {code: v[1] for code, v in best.items()}
+
+
+def test_unknown_airport_codes(spark, sf001, airport_lines):
+    t = Tables(spark, sf001)
+    codes = _airport_codes(airport_lines)
+    legs = defaultdict(int)
+    for r in t.history.select("flight_id").collect():
+        legs[r.flight_id] += 1
+    flights, leg_count = defaultdict(int), defaultdict(int)
+    for f in t.flights.collect():
+        for role, code in (("origin", f.originAirport), ("destination", f.destinationAirport)):
+            if code is not None and code not in codes:
+                flights[(role, code)] += 1
+                leg_count[(role, code)] += legs.get(f.flight_id, 0)
+    expected = [(role, code, n, leg_count[(role, code)]) for (role, code), n in flights.items()]
+    assert_same(rows_of(audits.unknown_airport_codes(spark, sf001)), tuples(expected))
+
+
+def test_named_zone_report_matches_zoneinfo(spark, sf001, airport_lines):
+    import datetime as dt
+
+    from aerolake.plans import reports
+
+    zones = zoneinfo.available_timezones()
+    codes = _airport_codes(airport_lines)
+    t = Tables(spark, sf001)
+    latest = {}
+    for r in t.history.collect():
+        key = (r.uci, r.flight_id)
+        order = (r.event_ts is not None, r.event_ts or dt.datetime.min,
+                 r.bookingStatus is None, tuple(-ord(c) for c in (r.bookingStatus or "")))
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, r)
+    people = defaultdict(list)
+    for p in t.passengers.collect():
+        if p.uci is not None:
+            people[p.uci].append(p)
+    flights = {f.flight_id: f for f in t.flights.collect() if f.operatingAirline == "KL" and f.originCountry == "Netherlands"}
+    groups = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for (uci, fid), (_, r) in latest.items():
+        if r.bookingStatus != "CONFIRMED" or fid not in flights or uci is None:
+            continue
+        f = flights[fid]
+        airport = codes.get(f.originAirport)
+        zone = airport[11] if airport else None
+        local = None
+        if f.departureDate is not None and zone in zones:
+            utc = f.departureDate.replace(tzinfo=dt.timezone.utc)
+            local = utc.astimezone(zoneinfo.ZoneInfo(zone)).replace(tzinfo=None)
+        dow = None if local is None else (local.isoweekday() % 7) + 1
+        month = None if local is None else local.month
+        season = ("Spring" if month in (3, 4, 5) else "Summer" if month in (6, 7, 8)
+                  else "Autumn" if month in (9, 10, 11) else "Winter")
+        for p in people.get(uci, []):
+            g = groups[(f.destinationCountry, dow, season)]
+            g[0] += 1
+            g[1] += p.passengerType == "ADT"
+            g[2] += p.passengerType == "CHD"
+            if p.age is not None:
+                g[3] += p.age
+                g[4] += 1
+    got = {(r.destinationCountry, r.dayOfWeek, r.season): (r.number_of_passengers, r.number_of_adults, r.number_of_children)
+           for r in reports.report_country_weekday_season_iana(spark, sf001).collect()}
+    assert got == {k: (v[0], v[1], v[2]) for k, v in groups.items()}
