@@ -74,7 +74,11 @@ def new_status_events(history: DataFrame, batch_events: DataFrame) -> DataFrame:
     stored = history.where(_all_not_null(keys))
     if "event_date" in history.columns:
         keyed = keyed.withColumn("event_date", F.to_date("event_ts"))
-        fresh = keyed.join(stored.select(*keys, "event_date"), keys + ["event_date"], "left_anti").drop("event_date")
+        # Semi-joining the history to the batch's days lets dynamic partition
+        # pruning skip every other day folder of the history.
+        days = keyed.select("event_date").distinct()
+        candidates = stored.select(*keys, "event_date").join(days, "event_date", "left_semi")
+        fresh = keyed.join(candidates, keys + ["event_date"], "left_anti").drop("event_date")
     else:
         fresh = keyed.join(stored.select(*keys), keys, "left_anti")
     return fresh.unionByName(unkeyed)

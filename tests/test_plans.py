@@ -60,3 +60,13 @@ def test_day_partitioned_history_prunes_partitions(spark, sf001, scratch):
     assert one_week.count() == history.where("event_ts >= TIMESTAMP'2019-03-01 00:00:00' AND event_ts < TIMESTAMP'2019-03-08 00:00:00'").count()
     read = {r.f for r in one_week.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
     assert read and all("event_date=2019-03-0" in f for f in read)
+
+
+def test_history_load_reads_only_the_batch_days(spark, sf001, scratch):
+    from aerolake.sources.tables import Tables
+
+    wh = Warehouse(spark, scratch)
+    wh.append_history("initial", Tables(spark, sf001).history)
+    batch = delivery.extract_bookings(spark, sf001)
+    text = formatted(delivery.new_status_events(wh.read_history(), batch))
+    assert "dynamicpruningexpression(event_date" in text
