@@ -8,10 +8,11 @@ instead of being routed to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.calendar import is_valid_zone
+from aerolake.operators.joins import null_safe_join
 from aerolake.schemas import STATUS_COLUMNS
 from aerolake.sources.airports import parse_airport_lines, parse_airport_text_fields
 from aerolake.sources.tables import Tables
@@ -108,22 +109,24 @@ def orphans(history: DataFrame, flights: DataFrame, passengers: DataFrame) -> Da
 
 
 def time_ties(history: DataFrame) -> DataFrame:
-    """Pairs whose newest known time holds two or more different statuses."""
-    at_time = (
-        history.where(F.col("event_ts").isNotNull())
-        .groupBy("uci", "flight_id", "event_ts")
-        .agg(
-            (
-                F.count_distinct("bookingStatus")
-                + F.max(F.when(F.col("bookingStatus").isNull(), 1).otherwise(0))
-            ).alias("statuses"),
-            F.min("bookingStatus").alias("chosen"),
-        )
+    """Pairs whose newest known time holds two or more different statuses.
+
+    The newest time per pair is a map-side combined maximum joined back to
+    the per-time groups, so even a pair with very many events is never
+    sorted in one task.
+    """
+    timed = history.where(F.col("event_ts").isNotNull())
+    at_time = timed.groupBy("uci", "flight_id", "event_ts").agg(
+        (
+            F.count_distinct("bookingStatus")
+            + F.max(F.when(F.col("bookingStatus").isNull(), 1).otherwise(0))
+        ).alias("statuses"),
+        F.min("bookingStatus").alias("chosen"),
     )
-    newest = Window.partitionBy("uci", "flight_id").orderBy(F.col("event_ts").desc())
+    newest = timed.groupBy("uci", "flight_id").agg(F.max("event_ts").alias("event_ts"))
     return (
-        at_time.withColumn("_rank", F.row_number().over(newest))
-        .where((F.col("_rank") == 1) & (F.col("statuses") >= 2))
+        null_safe_join(at_time, newest, ["uci", "flight_id", "event_ts"])
+        .where(F.col("statuses") >= 2)
         .select("uci", "flight_id", "event_ts", F.col("statuses").cast("long"), "chosen")
     )
 

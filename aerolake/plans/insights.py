@@ -123,18 +123,39 @@ def cancellation_rates_of(history: DataFrame, flights: DataFrame, options: LegOp
 
 
 def transitions_of(history: DataFrame) -> DataFrame:
-    """Consecutive status pairs per passenger and flight (exact repeats once)."""
-    order = Window.partitionBy("uci", "flight_id").orderBy(
-        F.col("event_ts").asc_nulls_last(), F.col("bookingStatus").asc_nulls_last()
+    """Consecutive status pairs per passenger and flight (exact repeats once).
+
+    Rows of a pair are ordered by time (NULL last), then status (NULL last).
+    Previous-row lookups run within (pair, UTC day) slices, so one pair with
+    very many events is spread over its days instead of sorted in one task;
+    the transition into each slice's first row comes from the previous
+    non-empty slice, found on the much smaller per-slice summary.
+    """
+    rows = history.select(*STATUS_COLUMNS).distinct().withColumn("_day", F.to_date("event_ts"))
+    step_order = [F.col("event_ts").asc_nulls_last(), F.col("bookingStatus").asc_nulls_last()]
+    in_slice = Window.partitionBy("uci", "flight_id", "_day").orderBy(*step_order)
+    ranked = rows.withColumn("_pos", F.row_number().over(in_slice)).withColumn(
+        "from_status", F.lag("bookingStatus").over(in_slice)
+    )
+    inner = ranked.where(F.col("_pos") > 1).select(
+        "uci", "flight_id", "from_status", F.col("bookingStatus").alias("to_status")
     )
-    steps = (
-        history.select(*STATUS_COLUMNS)
-        .distinct()
-        .withColumn("_n", F.row_number().over(order))
-        .withColumn("from_status", F.lag("bookingStatus").over(order))
-        .where(F.col("_n") > 1)
-        .select("uci", "flight_id", "from_status", F.col("bookingStatus").alias("to_status"))
+    order_key = F.struct(F.col("event_ts").isNull(), "event_ts", F.col("bookingStatus").isNull(), "bookingStatus")
+    slices = rows.groupBy("uci", "flight_id", "_day").agg(
+        F.min(order_key).alias("_first"), F.max(order_key).alias("_last")
+    )
+    across = Window.partitionBy("uci", "flight_id").orderBy(F.col("_day").asc_nulls_last())
+    boundary = (
+        slices.withColumn("_prev_last", F.lag("_last").over(across))
+        .where(F.col("_prev_last").isNotNull())
+        .select(
+            "uci",
+            "flight_id",
+            F.col("_prev_last.bookingStatus").alias("from_status"),
+            F.col("_first.bookingStatus").alias("to_status"),
+        )
     )
+    steps = inner.unionByName(boundary)
     per_pair = steps.groupBy("from_status", "to_status", "uci", "flight_id").agg(
         F.count(F.lit(1)).alias("_t")
     )
