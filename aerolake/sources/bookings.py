@@ -115,6 +115,8 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     parsing; large deliveries already arrive in many splits and are left as
     they are, so no extra shuffle happens at scale.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
