@@ -18,14 +18,18 @@ def planned_size(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` is provably small.
 
     Small means a planned size under ``BROADCAST_ESTIMATE_BYTES`` (free), or
-    else at most ``max_rows`` rows by an actual count over the pruned input.
-    Otherwise returns ``(df, False)`` and the caller's join shuffles instead.
+    else at most ``max_rows`` rows (default ``BROADCAST_ROW_LIMIT``) by an
+    actual count over the pruned input.  Otherwise returns ``(df, False)``
+    and the caller's join shuffles instead.
     """
-    small = planned_size(df) <= BROADCAST_ESTIMATE_BYTES or df.limit(max_rows + 1).count() <= max_rows
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    small = planned_size(df) <= BROADCAST_ESTIMATE_BYTES or (
+        limit > 0 and df.limit(limit + 1).count() <= limit
+    )
     return (F.broadcast(df) if small else df), small
 
 

@@ -42,6 +42,10 @@ from aerolake.session import use_utc
 FLIGHT_BROADCAST_ROWS = 200_000
 
 
+def flight_broadcast_rows() -> int:
+    return FLIGHT_BROADCAST_ROWS
+
+
 @dataclass(frozen=True)
 class LegOptions:
     """Which legs count.  Defaults reproduce the standard report."""
@@ -122,7 +126,7 @@ def flight_legs(
     the calendar columns.
     """
     selected = select_flights(flights, options, origin_zones)
-    flight_side, small = sized_broadcast(selected, FLIGHT_BROADCAST_ROWS)
+    flight_side, small = sized_broadcast(selected, flight_broadcast_rows())
     if small:
         history = history.join(flight_side.select("flight_id"), "flight_id", "left_semi")
     current = current_status(history, options)
