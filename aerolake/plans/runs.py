@@ -20,6 +20,7 @@ yields what one uninterrupted run would.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import normalize
 from aerolake.plans import delivery as steps
-from aerolake.plans.legs import LegOptions
+from aerolake.plans.legs import LegOptions, confirmed_legs
 from aerolake.plans.reports import (
     COUNTRY_KEYS,
     WEEKDAY_SEASON_KEYS,
     demographics_report,
+    finish,
     weekday_season_report,
 )
 from aerolake.sources.airports import airport_by_iata, airports_from_lines
@@ -77,6 +79,7 @@ class RunResult:
     steps_skipped: list[str]
     rejected_lines: int = 0
     empty_delivery: bool = False
+    incremental_reports: bool = False
 
 
 def load_airports(wh: Warehouse, airport_lines: DataFrame | None) -> bool:
@@ -126,9 +129,19 @@ def extract(wh: Warehouse, d: Delivery) -> tuple[bool, int]:
         classified.unpersist()
 
 
-def load_flights(wh: Warehouse) -> None:
+def _record_base(wh: Warehouse, run_id: str, table: str) -> None:
+    """Remember which version of ``table`` this delivery's load started from."""
+    marker = wh.path("runs", run_id, f"{table}.base")
+    if not wh.exists(marker):
+        versions = wh.versions(table)
+        wh.write_text(marker, str(versions[-1] if versions else 0))
+
+
+def load_flights(wh: Warehouse, run_id: str | None = None) -> None:
     """Enrich staged flights from the current airports and upsert the flight store."""
     spark = wh.spark
+    if run_id:
+        _record_base(wh, run_id, FLIGHTS)
     batch = spark.read.parquet(wh.path(STAGED_FLIGHTS))
     airports = wh.read(AIRPORTS)
     if airports is None:
@@ -139,8 +152,10 @@ def load_flights(wh: Warehouse) -> None:
     wh.publish(FLIGHTS, merged)
 
 
-def load_passengers(wh: Warehouse) -> None:
+def load_passengers(wh: Warehouse, run_id: str | None = None) -> None:
     """Upsert staged passengers into the passenger store."""
+    if run_id:
+        _record_base(wh, run_id, PASSENGERS)
     batch = wh.spark.read.parquet(wh.path(STAGED_PASSENGERS))
     stored = wh.read(PASSENGERS)
     merged = batch if stored is None else steps.merged_passenger_store(stored, batch)
@@ -171,12 +186,74 @@ def current_stores(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     return history.drop("event_date"), flights, passengers
 
 
-def write_reports(wh: Warehouse, options: LegOptions) -> None:
+REPORT_STATE = "report_state"
+
+
+def _stores_signature(flights_version: int, passengers_version: int, batches: list[str]) -> str:
+    return json.dumps({"flights": flights_version, "passengers": passengers_version, "history": sorted(batches)})
+
+
+def _saved_state(wh: Warehouse, signature: str) -> DataFrame | None:
+    """The newest saved report state, if it was computed from exactly these stores."""
+    versions = wh.versions(REPORT_STATE)
+    if not versions:
+        return None
+    path = wh.path(REPORT_STATE, f"v={versions[-1]}")
+    if wh.read_text(f"{path}/_STORES") != signature:
+        return None
+    return wh.spark.read.parquet(path)
+
+
+def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[DataFrame, bool]:
+    """Per-group sums for the weekday-and-season report over the current stores.
+
+    When the state saved by the previous delivery was computed from exactly
+    the stores this delivery started from, only the pairs the delivery can
+    change are recomputed (see ``maintenance.refresh_report_state``);
+    otherwise the state is computed in full.
+    """
+    from aerolake.plans.maintenance import affected_pairs, refresh_report_state
+    from aerolake.plans.reports import report_partials
+
     history, flights, passengers = current_stores(wh)
-    weekly = weekday_season_report(history, flights, passengers, options)
+    base_flights = wh.read_text(wh.path("runs", run_id, f"{FLIGHTS}.base"))
+    base_passengers = wh.read_text(wh.path("runs", run_id, f"{PASSENGERS}.base"))
+    old_batches = [b for b in wh.history_batches() if b != run_id]
+    saved = None
+    if base_flights is not None and base_passengers is not None and wh.has_history_batch(run_id):
+        saved = _saved_state(wh, _stores_signature(int(base_flights), int(base_passengers), old_batches))
+    if saved is None:
+        return report_partials(confirmed_legs(history, flights, passengers, options), WEEKDAY_SEASON_KEYS), False
+    old_stores = (
+        wh.read_history(exclude_batch=run_id).drop("event_date"),
+        wh.spark.read.parquet(wh.path(FLIGHTS, f"v={base_flights}")),
+        wh.spark.read.parquet(wh.path(PASSENGERS, f"v={base_passengers}")),
+    )
+    staged_flights = wh.spark.read.parquet(wh.path(STAGED_FLIGHTS))
+    staged_passengers = wh.spark.read.parquet(wh.path(STAGED_PASSENGERS))
+    staged_events = wh.spark.read.parquet(wh.path(STAGED_EVENTS))
+    affected = affected_pairs(history, staged_events, staged_flights, staged_passengers)
+    return refresh_report_state(saved, old_stores, (history, flights, passengers), affected, options), True
+
+
+def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None) -> bool:
+    """Write both reports; returns True when the state was refreshed incrementally."""
+    history, flights, passengers = current_stores(wh)
+    incremental = False
+    if run_id is not None:
+        state, incremental = _report_state(wh, run_id, options)
+        target = wh.publish(REPORT_STATE, state)
+        wh.write_text(
+            f"{target}/_STORES",
+            _stores_signature(wh.versions(FLIGHTS)[-1], wh.versions(PASSENGERS)[-1], wh.history_batches()),
+        )
+        weekly = finish(wh.spark.read.parquet(target), WEEKDAY_SEASON_KEYS)
+    else:
+        weekly = weekday_season_report(history, flights, passengers, options)
     write_report_csv(weekly, wh.path("reports", "country_weekday_season"), report_order(WEEKDAY_SEASON_KEYS))
     countries = demographics_report(history, flights, passengers, options)
     write_report_csv(countries, wh.path("reports", "country_demographics"), report_order(COUNTRY_KEYS))
+    return incremental
 
 
 def archive(wh: Warehouse, files: list[str], archive_dir: str | None) -> int:
@@ -229,15 +306,17 @@ def run_delivery(
                 skipped.append(step)
             else:
                 if step == "load_flights":
-                    load_flights(wh)
+                    load_flights(wh, delivery.run_id)
                 elif step == "load_passengers":
-                    load_passengers(wh)
+                    load_passengers(wh, delivery.run_id)
                 else:
                     load_history(wh, delivery.run_id)
                 run.append(step)
             wh.mark_step(delivery.run_id, step)
         elif step == "reports":
-            write_reports(wh, options)
+            result.incremental_reports = write_reports(
+                wh, options, None if result.empty_delivery else delivery.run_id
+            )
             wh.mark_step(delivery.run_id, step)
             run.append(step)
         elif step == "archive":

@@ -69,6 +69,27 @@ class Warehouse:
         fs, p = self._fs(path)
         fs.create(p, True).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small marker file (metadata such as a version number)."""
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small marker file, or None when it is missing."""
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> bool:
         fs, src = self._fs(source)
         dst = self._Path(target)
