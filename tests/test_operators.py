@@ -114,6 +114,9 @@ LINES = [
     ('{"event":{"DataElement":{"travelrecord":{"productsList":{"bookingStatus":"CONFIRMED"}}}}}', "wrong_type"),
     ('{"event":{"DataElement":{"travelrecord":{"productsList":[{"flight":{"originAirport":true}}]}}}}', "wrong_type"),
     ('{"timestamp":5}', "wrong_type"),
+    ('{"timestamp" :\t5}', "wrong_type"),
+    ('{ "event" : { "DataElement" : { "travelrecord" : { "passengersList" : [ { "uci" : 7 } ] } } } }', "wrong_type"),
+    ('{ "event" : { "DataElement" : { "travelrecord" : { "passengersList" : [ { "uci" : "7", "age" : 7 } ] } } } }', None),
     ('{"event":"not an object"}', "wrong_type"),
     ("{}", None),
     ('  {"timestamp":null,"event":null}  ', None),
