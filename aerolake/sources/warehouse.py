@@ -90,6 +90,11 @@ class Warehouse:
         finally:
             stream.close()
 
+    def delete(self, path: str) -> None:
+        """Remove a folder this job wrote itself earlier in the same run."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
     def rename(self, source: str, target: str) -> bool:
         fs, src = self._fs(source)
         dst = self._Path(target)
