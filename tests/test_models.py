@@ -1,4 +1,4 @@
-"""Fitted views judged on held-out rows or on series with a known answer."""
+"""Fitted views checked on held-out rows or on series with a known answer."""
 
 import datetime as dt
 
