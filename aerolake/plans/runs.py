@@ -360,3 +360,17 @@ def history_from_warehouse(spark: SparkSession, warehouse_root: str) -> DataFram
     """The warehouse's current status history (four columns)."""
     history, _, _ = current_stores(Warehouse(spark, warehouse_root))
     return history.select("uci", "bookingStatus", "flight_id", "event_ts")
+
+
+def staged_events_round_trip(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Stage the delivery of a tables folder and read the staged status events back.
+
+    Staging goes to ``warehouse_root`` (default: a new folder under the
+    session's checkpoint root), replacing any earlier staging there.
+    """
+    from aerolake.session import scratch_dir
+    from aerolake.sources.tables import Tables
+
+    wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "staging"))
+    extract(wh, Delivery(run_id="staging", booking_lines=Tables(spark, tables_dir).booking_lines))
+    return spark.read.parquet(wh.path(STAGED_EVENTS))
