@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.session import planned_size
+
 # Dimensions at or below this many rows are broadcast to every task; larger
 # ones are joined by shuffle.  Airport files hold a few thousand rows.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -13,11 +15,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_ESTIMATE_BYTES = 8 * 1024 * 1024
 
 
-def planned_size(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` is provably small.
 

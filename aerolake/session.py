@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Event and flight times are UTC; calendar functions must not shift them.
 RESULT_TIME_ZONE = "UTC"
@@ -48,3 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/aerolake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def planned_size(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def max_partition_bytes(spark: SparkSession) -> int:
+    """The session's target size of one file-scan partition."""
+    return int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())

@@ -32,7 +32,7 @@ from aerolake.schemas import (
     PASSENGER_FIELDS,
     PASSENGER_INTEGER_FIELDS,
 )
-from aerolake.session import use_utc
+from aerolake.session import max_partition_bytes, planned_size, use_utc
 
 BLANK = "blank"
 NOT_JSON = "not_json"
@@ -108,17 +108,20 @@ _EVENT_WITH_ERRORS = T.StructType(
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer partitions.
-
-    Parsing JSON is CPU-bound, and a small delivery stored as one file scans
-    as one partition.  Such inputs are redistributed round-robin before
-    parsing; large deliveries already arrive in many splits and are left as
-    they are, so no extra shuffle happens at scale.
+    """Spread a small delivery over all cores before parsing.
+
+    Parsing JSON is CPU-bound, and a delivery stored as a few files scans as
+    a few partitions.  When the planned input is at most one scan partition
+    per core, lines are redistributed round-robin first.  Large deliveries
+    already arrive in many splits and are left as they are, so no extra
+    shuffle happens at scale.  The decision uses the optimizer's size
+    estimate and runs no job.
     """
     if lines.isStreaming:
         return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if planned_size(lines) <= cores * max_partition_bytes(spark):
         return lines.repartition(cores)
     return lines
 
