@@ -57,11 +57,15 @@ def mean_age(age_sum: Column, age_count: Column) -> Column:
     return F.when(age_count > 0, F.round(exact, 2).cast("double"))
 
 
-def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Most passengers first, then the keys ascending with NULLs last."""
-    return df.orderBy(
-        F.col("number_of_passengers").desc(), *[F.col(k).asc_nulls_last() for k in keys]
-    )
+def order_report(df: DataFrame, keys: list[str], by_group: bool = False) -> DataFrame:
+    """Most passengers first, then the keys ascending with NULLs last.
+
+    With ``by_group`` the rows are grouped instead: keys first (NULLs last),
+    most passengers first within each group.
+    """
+    keyed = [F.col(k).asc_nulls_last() for k in keys]
+    popular = F.col("number_of_passengers").desc()
+    return df.orderBy(*keyed, popular) if by_group else df.orderBy(popular, *keyed)
 
 
 def finish(partials: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:

@@ -15,8 +15,10 @@ rejected with a reason:
   included);
 * ``wrong_type`` -- a known field holds the wrong JSON type.
 
-Validation and parsing are built-in JVM expressions (``try_parse_json`` and
-a strict ``from_json``); no Python runs per line.
+Validation and parsing are built-in JVM expressions: a JSON tokenization
+(``json_array_length``) and a strict ``from_json`` per line, with exact
+VARIANT-based checks (``try_parse_json``, ``schema_of_variant``) only for the
+few lines those flag.  No Python runs per line.
 """
 
 from __future__ import annotations

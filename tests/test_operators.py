@@ -193,3 +193,14 @@ def test_lower_median_is_exact_with_a_dominant_group(spark):
         values = sorted(v for k, v in rows if k == g)
         expected[g] = values[(len(values) + 1) // 2 - 1]
     assert got == expected
+
+
+def test_report_order_options(spark):
+    from aerolake.plans.reports import order_report
+
+    rows = [("B", 5), ("A", 1), (None, 9), ("A", 7)]
+    df = spark.createDataFrame(rows, "destinationCountry string, number_of_passengers long")
+    popular = [tuple(r) for r in order_report(df, ["destinationCountry"]).collect()]
+    grouped = [tuple(r) for r in order_report(df, ["destinationCountry"], by_group=True).collect()]
+    assert popular == [(None, 9), ("A", 7), ("B", 5), ("A", 1)]
+    assert grouped == [("A", 7), ("A", 1), ("B", 5), (None, 9)]
