@@ -52,3 +52,20 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bo
         cond = _key_match(batch, t, keys, True)
         return batch.join(t, cond, "left_anti")
     return batch.join(t, keys, "left_anti")
+
+
+def merge_into_table(batch: DataFrame, table: str, keys: list[str], insert_only: bool = False) -> None:
+    """Upsert (or insert-if-absent) ``batch`` into catalog table ``table`` in place.
+
+    For stores kept in a table format with row-level MERGE (for example
+    Iceberg or Delta), Spark rewrites only the files holding matched keys
+    instead of the whole store.  Key equality is SQL equality, so a batch row
+    with a NULL key part is always inserted.  Plain Parquet tables do not
+    support MERGE; Spark raises an error for them.
+    """
+    source = batch.alias("_batch")
+    cond = reduce(lambda a, b: a & b, [F.col(f"{table}.{k}") == F.col(f"_batch.{k}") for k in keys])
+    merge = source.mergeInto(table, cond)
+    if not insert_only:
+        merge = merge.whenMatched().updateAll()
+    merge.whenNotMatched().insertAll().merge()

@@ -204,3 +204,16 @@ def test_report_order_options(spark):
     grouped = [tuple(r) for r in order_report(df, ["destinationCountry"], by_group=True).collect()]
     assert popular == [(None, 9), ("A", 7), ("B", 5), ("A", 1)]
     assert grouped == [("A", 7), ("A", 1), ("B", 5), (None, 9)]
+
+
+def test_merge_into_needs_a_table_format(spark, scratch):
+    from aerolake.operators.merge import merge_into_table
+
+    name = "merge_target_parquet"
+    spark.createDataFrame([("A", 1)], "uci string, age long").write.mode("overwrite").option(
+        "path", f"{scratch}/t"
+    ).saveAsTable(name)
+    batch = spark.createDataFrame([("A", 2)], "uci string, age long")
+    with pytest.raises(Exception):
+        merge_into_table(batch, name, ["uci"])
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
