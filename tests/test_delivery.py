@@ -137,3 +137,59 @@ def test_late_events(spark, tables, raw_rows):
         if delay > 24:
             rows.append((f, n, ts, received.replace(tzinfo=None), delay))
     assert_same(rows_of(delivery.late_event_audit(spark, tables)), tuples(rows))
+
+
+def _staged_passenger_rows(raw_rows):
+    fields = ["uci", "age", "passengerType", "category", "crid", "tattoo", "weight"]
+    best = {}
+    for _, _, _, doc in brute.valid_events(raw_rows):
+        ts = brute.event_time(doc.get("timestamp"))
+        for p in brute.record(doc).get("passengersList") or []:
+            row = tuple((p or {}).get(k) for k in fields)
+            key = _newest_first_key(ts, row[1:])
+            if row[0] not in best or key < best[row[0]][0]:
+                best[row[0]] = (key, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_passenger_changes(spark, tables, raw_rows):
+    fields = ["age", "passengerType", "category", "crid", "tattoo", "weight"]
+    stored = {}
+    for r in Tables(spark, tables).passengers.collect():
+        if r.uci is not None:
+            row = tuple(r[f] for f in fields)
+            stored[r.uci] = min(stored.get(r.uci, row), row, key=lambda t: tuple((v is None, v) for v in t))
+    expected = []
+    for uci, row in _staged_passenger_rows(raw_rows).items():
+        if uci is None:
+            continue
+        old = stored.get(uci)
+        if old is None:
+            expected.append((uci, "new", (), None, row[1]))
+        else:
+            diff = tuple(f for f, a, b in zip(fields, old, row[1:]) if a != b)
+            expected.append((uci, "changed" if diff else "same", diff, old[0], row[1]))
+    assert_same(rows_of(delivery.passenger_changes(spark, tables)), tuples(expected))
+
+
+def test_new_routes_in_delivery(spark, tables):
+    from collections import defaultdict
+
+    batch = delivery.enrich_flights_with_airports(spark, tables).collect()
+    stored = {(f.originAirport, f.destinationAirport, f.operatingAirline) for f in Tables(spark, tables).flights.collect()}
+    legs = defaultdict(int)
+    for e in delivery.extract_bookings(spark, tables).collect():
+        legs[e.flight_id] += 1
+    routes = defaultdict(list)
+    for f in batch:
+        key = (f.originAirport, f.destinationAirport, f.operatingAirline)
+        if None not in key and key not in stored:
+            routes[key].append(f)
+    expected = []
+    for key, flights in routes.items():
+        def smallest(values):
+            known = [v for v in values if v is not None]
+            return min(known) if known else None
+        expected.append((*key, smallest(f.originCountry for f in flights), smallest(f.destinationCountry for f in flights),
+                         len(flights), smallest(f.departureDate for f in flights), sum(legs[f.flight_id] for f in flights)))
+    assert_same(rows_of(delivery.new_routes_in_delivery(spark, tables)), tuples(expected))
