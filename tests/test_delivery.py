@@ -193,3 +193,20 @@ def test_new_routes_in_delivery(spark, tables):
         expected.append((*key, smallest(f.originCountry for f in flights), smallest(f.destinationCountry for f in flights),
                          len(flights), smallest(f.departureDate for f in flights), sum(legs[f.flight_id] for f in flights)))
     assert_same(rows_of(delivery.new_routes_in_delivery(spark, tables)), tuples(expected))
+
+
+def test_flight_changes(spark, tables):
+    columns = delivery.FLIGHT_STORE_COLUMNS[1:]
+    stored = {}
+    for f in Tables(spark, tables).flights.collect():
+        stored[f.flight_id] = tuple(f[c] for c in columns)
+    expected = []
+    for f in delivery.enrich_flights_with_airports(spark, tables).collect():
+        old = stored.get(f.flight_id)
+        new = tuple(f[c] for c in columns)
+        if old is None:
+            expected.append((f.flight_id, "new", ()))
+        else:
+            diff = tuple(c for c, a, b in zip(columns, old, new) if a != b)
+            expected.append((f.flight_id, "changed" if diff else "same", diff))
+    assert_same(rows_of(delivery.flight_changes(spark, tables)), tuples(expected))
