@@ -330,6 +330,20 @@ def top_destinations_of(history: DataFrame, flights: DataFrame, k: int = 20) ->
     return per_airport.orderBy(F.col("approx_legs").desc(), "destinationAirport").limit(k)
 
 
+def pair_sample(history: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """History rows of a seeded random share of the (uci, flight_id) pairs.
+
+    A pair is kept when a seeded hash of the pair, scaled to [0, 1), falls
+    below ``fraction``; every row of a kept pair stays, so its current status
+    is exact.  The test is a per-row expression, applied before any shuffle.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    positive = F.xxhash64(F.lit(seed), "uci", "flight_id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    unit = positive / F.lit(float(0x7FFFFFFFFFFFFFFF))
+    return history.where(unit < F.lit(fraction))
+
+
 def sampled_report_of(
     history: DataFrame,
     flights: DataFrame,
@@ -345,11 +359,7 @@ def sampled_report_of(
     before any shuffle.  Counts are scaled by ``1 / fraction`` and rounded;
     the mean age is that of the sample.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be in (0, 1]")
-    positive = F.xxhash64(F.lit(seed), "uci", "flight_id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    unit = positive / F.lit(float(0x7FFFFFFFFFFFFFFF))
-    sample = history.where(unit < F.lit(fraction))
+    sample = pair_sample(history, fraction, seed)
     legs = confirmed_legs(sample, flights, passengers, LegOptions())
     from aerolake.plans.reports import report_partials
 

@@ -56,3 +56,25 @@ def test_imputed_ages_beat_one_overall_median_on_held_out_passengers(spark, sf00
     mae = scored.agg(F.avg(F.abs(F.col("imputed_age") - F.col("true_age")))).first()[0]
     baseline = scored.agg(F.avg(F.abs(F.lit(overall) - F.col("true_age")))).first()[0]
     assert mae < baseline
+
+
+def test_sampled_report_with_the_whole_history_is_the_report(spark, sf001):
+    from aerolake.plans import insights, reports
+
+    t = Tables(spark, sf001)
+    sampled = insights.sampled_report_of(t.history, t.flights, t.passengers, fraction=1.0).drop("sample_fraction")
+    full = reports.report_country_weekday_season(spark, sf001)
+    assert [tuple(r) for r in sampled.collect()] == [tuple(r) for r in full.collect()]
+
+
+def test_pair_sample_keeps_or_drops_whole_pairs(spark, sf001):
+    from aerolake.plans import insights
+
+    history = Tables(spark, sf001).history
+    sample = insights.pair_sample(history, 0.5)
+    per_pair = history.groupBy("uci", "flight_id").agg(F.count(F.lit(1)).alias("all_rows"))
+    kept = sample.groupBy("uci", "flight_id").agg(F.count(F.lit(1)).alias("kept_rows"))
+    joined = per_pair.join(kept, per_pair["uci"].eqNullSafe(kept["uci"]) & (per_pair["flight_id"] == kept["flight_id"]))
+    assert joined.where("kept_rows != all_rows").count() == 0
+    share = kept.count() / per_pair.count()
+    assert 0.4 < share < 0.6
