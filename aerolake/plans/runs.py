@@ -189,8 +189,18 @@ def current_stores(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
 REPORT_STATE = "report_state"
 
 
-def _stores_signature(flights_version: int, passengers_version: int, batches: list[str]) -> str:
-    return json.dumps({"flights": flights_version, "passengers": passengers_version, "history": sorted(batches)})
+def _stores_signature(
+    flights_version: int, passengers_version: int, batches: list[str], options: LegOptions
+) -> str:
+    """What a saved report state was computed from: store versions and options."""
+    return json.dumps(
+        {
+            "flights": flights_version,
+            "passengers": passengers_version,
+            "history": sorted(batches),
+            "options": repr(options),
+        }
+    )
 
 
 def _saved_state(wh: Warehouse, signature: str) -> DataFrame | None:
@@ -221,7 +231,7 @@ def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[Data
     old_batches = [b for b in wh.history_batches() if b != run_id]
     saved = None
     if base_flights is not None and base_passengers is not None and wh.has_history_batch(run_id):
-        saved = _saved_state(wh, _stores_signature(int(base_flights), int(base_passengers), old_batches))
+        saved = _saved_state(wh, _stores_signature(int(base_flights), int(base_passengers), old_batches, options))
     if saved is None:
         return report_partials(confirmed_legs(history, flights, passengers, options), WEEKDAY_SEASON_KEYS), False
     old_stores = (
@@ -245,7 +255,7 @@ def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None)
         target = wh.publish(REPORT_STATE, state)
         wh.write_text(
             f"{target}/_STORES",
-            _stores_signature(wh.versions(FLIGHTS)[-1], wh.versions(PASSENGERS)[-1], wh.history_batches()),
+            _stores_signature(wh.versions(FLIGHTS)[-1], wh.versions(PASSENGERS)[-1], wh.history_batches(), options),
         )
         weekly = finish(wh.spark.read.parquet(target), WEEKDAY_SEASON_KEYS)
     else:
