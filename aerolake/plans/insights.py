@@ -19,6 +19,7 @@ from aerolake.operators.quantiles import lower_median
 from aerolake.plans.legs import LegOptions, confirmed_legs, flight_legs
 from aerolake.plans.reports import WEEKDAY_SEASON_KEYS, finish
 from aerolake.schemas import STATUS_COLUMNS
+from aerolake.session import checkpoint_root
 from aerolake.sources.tables import Tables
 
 ANY_FLIGHT = LegOptions(carrier=None, origin_country=None)
@@ -196,10 +197,14 @@ def lead_times_of(history: DataFrame, flights: DataFrame, passengers: DataFrame)
         .groupBy("uci", "flight_id")
         .agg(F.min("event_ts").alias("_first"))
     )
-    timed = legs.join(first_event, ["uci", "flight_id"], "inner").withColumn(
-        "lead_days",
-        (F.unix_micros("departureDate") - F.unix_micros("_first")) / F.lit(86_400_000_000.0),
+    timed = legs.join(first_event, ["uci", "flight_id"], "inner").select(
+        "destinationCountry",
+        ((F.unix_micros("departureDate") - F.unix_micros("_first")) / F.lit(86_400_000_000.0)).alias("lead_days"),
     )
+    # The statistics and the two median passes all read these rows; a
+    # reliable checkpoint computes the ranking and joins once.
+    checkpoint_root(timed.sparkSession)
+    timed = timed.checkpoint(eager=True)
     stats = timed.groupBy("destinationCountry").agg(
         F.count(F.lit(1)).alias("legs"),
         F.avg("lead_days").alias("avg_lead_days"),
