@@ -18,6 +18,7 @@ from aerolake.functions.matching import normalized as normalized_type
 from aerolake.operators.joins import null_safe_join
 from aerolake.operators.latest import latest_per_pair
 from aerolake.plans.legs import LegOptions, confirmed_legs
+from aerolake.session import checkpoint_root
 from aerolake.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
@@ -120,7 +121,9 @@ def propensity_of(
     either confirmed or cancelled, across all carriers; scoring covers the
     carrier's current confirmed legs.
     """
-    features = pair_features(history, flights, passengers).cache()
+    # Training and scoring both read the features: checkpoint them once.
+    checkpoint_root(history.sparkSession)
+    features = pair_features(history, flights, passengers).checkpoint(eager=True)
     model = cancellation_model(features.where(F.col("label").isNotNull()))
     legs = confirmed_legs(history, flights, passengers, options).select("uci", "flight_id").distinct()
     current = features.join(legs, ["uci", "flight_id"], "left_semi")
