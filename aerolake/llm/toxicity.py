@@ -10,6 +10,7 @@ text's length explains and turns the rest into a probability.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.text import saved
+
 TOKEN = re.compile(r"\w+")
 # Word beginnings stand in for inflected forms that no labelled document holds.
 STEM_LENGTHS = (6, 5, 4)
@@ -120,39 +123,48 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Da
     half = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2)
     # At most max_labelled pairs of numbers, whatever the size of the corpus.
     picked = F.broadcast(half(1).unionByName(half(0)))
-    return docs.where("text IS NOT NULL").select("doc_id", "text").join(picked, "doc_id").select("text", "toxic")
+    # Copies of one text would pass as independent evidence for its words.
+    return (
+        docs.where("text IS NOT NULL").select("doc_id", "text").join(picked, "doc_id")
+        .groupBy("text").agg(F.max("toxic").alias("toxic"))
+    )
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 40_000,
-    prior: float = 500.0,
-    min_z: float = 2.0,
+    prior: float = 0.05,
+    min_odds: float = 3.0,
     step: float = 0.05,
 ) -> ToxicityModel:
     """Learn the token log-odds and the calibration from labelled documents.
 
-    ``prior`` is the weight, in documents, of the Dirichlet prior, which
-    expects each token as often in toxic as in clean texts.  Only tokens whose
-    log-odds exceed ``min_z`` standard errors count as evidence.  Without
-    documents of both classes every text scores 0.
+    The Dirichlet prior expects each token as often in toxic as in clean
+    texts and weighs ``prior`` times the sample.  A token counts as evidence
+    when its log-likelihood ratio exceeds the log of the number of tokens
+    tested, so that about one is listed by chance, and its log-odds reach
+    ``min_odds``: many weak hints in a long text must not add up to an insult.
+    Without documents of both classes every text scores 0.
     """
     sample = labelled_sample(docs, labels, max_labelled)
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, step, 0.0, 0.0, -50.0)
     toxic, clean = float(sizes[1]), float(sizes[0])
-    counts = (
+    counts = saved(
         sample.mapInPandas(_count_units, "unit string, toxic int, n long").groupBy("unit")
         .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-             F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b"))
+             F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")),
+        "toxicity-counts",
     )
-    expected = prior * (F.col("a") + F.col("b")) / (toxic + clean)
-    a, b = F.col("a") + expected, F.col("b") + expected
-    odds = F.log(a / (toxic + prior - a + 1)) - F.log(b / (clean + prior - b + 1))
-    listed = counts.where("a > 1").select("unit", odds.alias("odds"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
-    model = ToxicityModel({r.unit: r.odds for r in listed.where(F.col("z") > min_z).collect()}, step, 1.0, 0.0, 0.0)
+    a, b, every = F.col("a"), F.col("b"), toxic + clean
+    expected = prior * (a + b)
+    odds = F.log((a + expected) / ((1 + prior) * toxic - a + 1)) - F.log((b + expected) / ((1 + prior) * clean - b + 1))
+    part = lambda n, size: F.when(n > 0, n * F.log(n * every / ((a + b) * size))).otherwise(0)
+    evidence = part(a, toxic) + part(b, clean)
+    listed = counts.where((a > 0) & (odds >= min_odds) & (evidence > math.log(max(counts.count(), 2)))).select("unit", odds.alias("odds"))
+    model = ToxicityModel({r.unit: r.odds for r in listed.collect()}, step, 1.0, 0.0, 0.0)
     scored = with_toxicity(sample, model).select(
         "toxic", F.coalesce(F.array_max("toxicity.passages.score"), F.lit(0.0)).alias("best"),
         F.size(F.split("text", r"\W+")).alias("tokens"),
