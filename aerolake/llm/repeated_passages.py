@@ -166,9 +166,14 @@ def _windows(docs: DataFrame, branching: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """Rows whose k-mer and digest occur again; counts are combined before the
-    shuffle, and the join splits a passage that very many documents share."""
+    """Rows whose k-mer and digest occur again.
+
+    Counts are combined before the shuffle.  They are saved so that the join
+    shuffles both sides anew: only then can it split a passage that very many
+    documents share.
+    """
     often = rows.groupBy("kmer", "digest").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("kmer", "digest")
+    often = saved(often, "repeated-digests")
     return rows.join(often, ["kmer", "digest"], "left_semi")
 
 
@@ -180,6 +185,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, k: int = KMER) -> Data
     shared = edges.groupBy("kmer").agg(
         F.count(F.lit(1)).alias("c"), (F.min("digest") == F.max("digest")).alias("alike")
     ).where("c > 1").select("kmer", "alike")
+    # Saved for the same reason as in _repeated.
+    shared = saved(shared, "shared-kmers")
     shared = saved(edges.join(shared, "kmer"), "shared-paths")
     mixed = shared.where("NOT alike").drop("alike")
     # One path stands for all its copies; what they have in common with other paths shows in its windows.
