@@ -13,14 +13,19 @@ it completes, so a restart skips finished steps:
 7. ``archive``         -- move the delivered files to the archive.
 
 A missing or empty input skips the steps that depend on it; the reports
-still run over the unchanged stores.  Upserts are idempotent and the history
-batch is written once per delivery id, so rerunning a step after a stop
-yields what one uninterrupted run would.
+still run over the unchanged stores.  Each delivery stages into a folder of
+its own, every store version records the delivery that wrote it, and the
+history batch is written once per delivery id.  So a step that is run again
+after a stop, even with other deliveries in between, neither loads a row twice
+nor loses one.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -63,7 +68,8 @@ class Delivery:
 
     ``booking_lines`` has ``file_name, line_no, received_at, value``;
     ``airport_lines`` has ``line_no, line``.  Either may be None when the
-    delivery lacks it.  ``files`` are the delivered paths archived at the end.
+    delivery lacks it.  ``files`` are the delivered paths archived at the end,
+    by default the files that both inputs are read from.
     """
 
     run_id: str
@@ -93,9 +99,14 @@ def load_airports(wh: Warehouse, airport_lines: DataFrame | None) -> bool:
     return True
 
 
-STAGED_PASSENGERS = "staging/passengers"
-STAGED_FLIGHTS = "staging/flights"
-STAGED_EVENTS = "staging/status_events"
+STAGED_PASSENGERS = "passengers"
+STAGED_FLIGHTS = "flights"
+STAGED_EVENTS = "status_events"
+
+
+def staged(wh: Warehouse, run_id: str, entity: str) -> str:
+    """Where a delivery's staged rows lie."""
+    return wh.path("staging", run_id, entity)
 
 
 def extract(wh: Warehouse, d: Delivery) -> tuple[bool, int]:
@@ -121,45 +132,40 @@ def extract(wh: Warehouse, d: Delivery) -> tuple[bool, int]:
         if counts["valid"] == 0:
             return False, rejected
         events = events_of(classified)
-        write_staging(normalize.staged_passengers(events), wh.path(STAGED_PASSENGERS))
-        write_staging(normalize.staged_flights(events), wh.path(STAGED_FLIGHTS))
-        write_staging(normalize.staged_status_events(events), wh.path(STAGED_EVENTS))
+        write_staging(normalize.staged_passengers(events), staged(wh, d.run_id, STAGED_PASSENGERS))
+        write_staging(normalize.staged_flights(events), staged(wh, d.run_id, STAGED_FLIGHTS))
+        write_staging(normalize.staged_status_events(events), staged(wh, d.run_id, STAGED_EVENTS))
         return True, rejected
     finally:
         classified.unpersist()
 
 
-def _record_base(wh: Warehouse, run_id: str, table: str) -> None:
-    """Remember which version of ``table`` this delivery's load started from."""
-    marker = wh.path("runs", run_id, f"{table}.base")
-    if not wh.exists(marker):
-        versions = wh.versions(table)
-        wh.write_text(marker, str(versions[-1] if versions else 0))
+def _publish_load(wh: Warehouse, run_id: str, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Publish ``merge(stored)`` unless this delivery has published it before.
 
+    Also remembers the version it started from, for the incremental reports.
+    """
+    if wh.published_by(table, run_id):
+        return
+    versions = wh.versions(table)
+    wh.write_text(wh.path("runs", run_id, f"{table}.base"), str(versions[-1] if versions else 0))
+    wh.publish(table, merge(wh.read(table)), run_id)
 
-def load_flights(wh: Warehouse, run_id: str | None = None) -> None:
+
+def load_flights(wh: Warehouse, run_id: str) -> None:
     """Enrich staged flights from the current airports and upsert the flight store."""
-    spark = wh.spark
-    if run_id:
-        _record_base(wh, run_id, FLIGHTS)
-    batch = spark.read.parquet(wh.path(STAGED_FLIGHTS))
+    batch = wh.spark.read.parquet(staged(wh, run_id, STAGED_FLIGHTS))
     airports = wh.read(AIRPORTS)
     if airports is None:
         raise RuntimeError("no airports table; load the airport file first")
     enriched = steps.enrich_with_airports_of(batch, airport_by_iata(airports))
-    stored = wh.read(FLIGHTS)
-    merged = enriched if stored is None else steps.merged_flight_store(stored, enriched)
-    wh.publish(FLIGHTS, merged)
+    _publish_load(wh, run_id, FLIGHTS, lambda stored: enriched if stored is None else steps.merged_flight_store(stored, enriched))
 
 
-def load_passengers(wh: Warehouse, run_id: str | None = None) -> None:
+def load_passengers(wh: Warehouse, run_id: str) -> None:
     """Upsert staged passengers into the passenger store."""
-    if run_id:
-        _record_base(wh, run_id, PASSENGERS)
-    batch = wh.spark.read.parquet(wh.path(STAGED_PASSENGERS))
-    stored = wh.read(PASSENGERS)
-    merged = batch if stored is None else steps.merged_passenger_store(stored, batch)
-    wh.publish(PASSENGERS, merged)
+    batch = wh.spark.read.parquet(staged(wh, run_id, STAGED_PASSENGERS))
+    _publish_load(wh, run_id, PASSENGERS, lambda stored: batch if stored is None else steps.merged_passenger_store(stored, batch))
 
 
 def load_history(wh: Warehouse, run_id: str) -> None:
@@ -168,7 +174,7 @@ def load_history(wh: Warehouse, run_id: str) -> None:
     The anti join reads the history without this delivery's own batch, so a
     rerun after a stopped write gives the same batch again.
     """
-    batch = wh.spark.read.parquet(wh.path(STAGED_EVENTS))
+    batch = wh.spark.read.parquet(staged(wh, run_id, STAGED_EVENTS))
     stored = wh.read_history(exclude_batch=run_id)
     if stored is None:
         fresh = batch
@@ -239,9 +245,9 @@ def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[Data
         wh.spark.read.parquet(wh.path(FLIGHTS, f"v={base_flights}")),
         wh.spark.read.parquet(wh.path(PASSENGERS, f"v={base_passengers}")),
     )
-    staged_flights = wh.spark.read.parquet(wh.path(STAGED_FLIGHTS))
-    staged_passengers = wh.spark.read.parquet(wh.path(STAGED_PASSENGERS))
-    staged_events = wh.spark.read.parquet(wh.path(STAGED_EVENTS))
+    staged_flights = wh.spark.read.parquet(staged(wh, run_id, STAGED_FLIGHTS))
+    staged_passengers = wh.spark.read.parquet(staged(wh, run_id, STAGED_PASSENGERS))
+    staged_events = wh.spark.read.parquet(staged(wh, run_id, STAGED_EVENTS))
     affected = affected_pairs(history, staged_events, staged_flights, staged_passengers)
     return refresh_report_state(saved, old_stores, (history, flights, passengers), affected, options), True
 
@@ -266,16 +272,34 @@ def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None)
     return incremental
 
 
+def delivered_files(delivery: Delivery) -> list[str]:
+    """The files to archive: those named, or else those the inputs are read from."""
+    inputs = (delivery.booking_lines, delivery.airport_lines)
+    return delivery.files or sorted({f for df in inputs if df is not None for f in df.inputFiles()})
+
+
 def archive(wh: Warehouse, files: list[str], archive_dir: str | None) -> int:
-    """Move delivered files into the archive folder; returns how many moved."""
-    if not archive_dir:
+    """Move delivered files into the archive folder; returns how many moved.
+
+    Files keep their path below their common parent folder, since names repeat
+    from day to day.  A file that an earlier, stopped run has moved is left
+    alone; one that can't be moved fails the step.
+    """
+    if not archive_dir or not files:
         return 0
-    moved = 0
-    for path in files:
-        if wh.exists(path):
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            moved += wh.rename(path, f"{archive_dir.rstrip('/')}/{name}")
-    return moved
+    common = posixpath.commonpath([posixpath.dirname(f) for f in files])
+
+    def move(path: str) -> int:
+        target = f"{archive_dir.rstrip('/')}/{posixpath.relpath(path, common)}"
+        if not wh.exists(path) and wh.exists(target):
+            return 0
+        if wh.exists(target) or not wh.rename(path, target):
+            raise RuntimeError(f"could not archive {path} as {target}")
+        return 1
+
+    # Renames wait for the file system, not for this process.
+    with ThreadPoolExecutor(16) as pool:
+        return sum(pool.map(move, files))
 
 
 def run_delivery(
@@ -330,7 +354,7 @@ def run_delivery(
             wh.mark_step(delivery.run_id, step)
             run.append(step)
         elif step == "archive":
-            archive(wh, delivery.files, delivery.archive_dir)
+            archive(wh, delivered_files(delivery) if delivery.archive_dir else [], delivery.archive_dir)
             wh.mark_step(delivery.run_id, step)
             run.append(step)
         if stop_after == step:
@@ -383,4 +407,4 @@ def staged_events_round_trip(spark: SparkSession, tables_dir: str, warehouse_roo
 
     wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "staging"))
     extract(wh, Delivery(run_id="staging", booking_lines=Tables(spark, tables_dir).booking_lines))
-    return spark.read.parquet(wh.path(STAGED_EVENTS))
+    return spark.read.parquet(staged(wh, "staging", STAGED_EVENTS))

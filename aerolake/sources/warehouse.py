@@ -6,7 +6,7 @@
     <root>/flights/v=<n>/                       replaced per delivery (upsert)
     <root>/passengers/v=<n>/                    replaced per delivery (upsert)
     <root>/status_history/v=<n>/batch=<id>/event_date=<day>/   one batch per load
-    <root>/staging/{passengers,flights,status_events}/   latest delivery only
+    <root>/staging/<delivery>/{passengers,flights,status_events}/
     <root>/quarantine/<delivery>/               rejected lines of a delivery
     <root>/reports/<report>/                    one CSV file with a header
     <root>/runs/<delivery>/<step>.done          completed steps of a delivery
@@ -124,31 +124,28 @@ class Warehouse:
         path = self.current(name)
         return self.spark.read.parquet(path) if path else None
 
-    def publish(self, name: str, df: DataFrame) -> str:
+    def published_by(self, name: str, run_id: str) -> int | None:
+        """The complete version of table ``name`` that ``run_id`` wrote, if any."""
+        return next((v for v in self.versions(name) if self.read_text(self.path(name, f"v={v}.run")) == run_id), None)
+
+    def publish(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
         """Write ``df`` as the next version of table ``name`` and return its path.
 
         Any incomplete folder at that version (a write that was stopped) is
-        replaced by Spark's overwrite of that same folder.
+        replaced by Spark's overwrite of that same folder.  ``run_id`` is noted
+        beside the version before it is written, so that a version that is
+        complete also tells whose it is.
         """
         existing = [int(m.group(1)) for c in self.children(self.path(name)) if (m := _VERSION.match(c))]
         target = self.path(name, f"v={max(existing, default=0) + 1}")
         if existing and max(existing) not in self.versions(name):
             target = self.path(name, f"v={max(existing)}")
+        self.write_text(f"{target}.run", run_id or "")
         df.write.mode("overwrite").parquet(target)
         return target
 
     # -- tables versioned by micro-batch --------------------------------------
 
-    def write_version(self, name: str, version: int, df: DataFrame) -> str:
-        """Write version ``version`` of table ``name`` (replacing an unfinished one)."""
-        target = self.path(name, f"v={version}")
-        df.write.mode("overwrite").parquet(target)
-        return target
-
-    def read_version(self, name: str, version: int) -> DataFrame | None:
-        path = self.path(name, f"v={version}")
-        return self.spark.read.parquet(path) if self.exists(f"{path}/{SUCCESS}") else None
-
     def write_batch(self, name: str, batch_id: str, df: DataFrame) -> str:
         """Write the rows one micro-batch adds to append-only table ``name``."""
         target = self.path(name, f"batch={batch_id}")

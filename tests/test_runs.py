@@ -1,9 +1,22 @@
-"""Two deliveries in a row: the second refreshes the report state incrementally."""
+"""Deliveries in a row, stopped, interleaved and archived."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans.reports import weekday_season_report
-from aerolake.plans.runs import Delivery, current_stores, report_from_warehouse, run_delivery, seed_warehouse
+from aerolake.plans.runs import (
+    Delivery,
+    archive,
+    current_stores,
+    delivered_files,
+    load_flights,
+    load_history,
+    load_passengers,
+    report_from_warehouse,
+    run_delivery,
+    seed_warehouse,
+)
+from aerolake.sources.bookings import read_booking_files
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
 from compare import assert_same, rows_of
@@ -28,3 +41,50 @@ def test_second_delivery_refreshes_reports_incrementally(spark, sf0001, scratch)
     ).csv(f"{warehouse}/reports/country_weekday_season")
     assert_same(rows_of(written), rows_of(full))
     assert_same(rows_of(report_from_warehouse(spark, warehouse)), rows_of(full))
+
+
+def _stores(warehouse, spark):
+    return [rows_of(df) for df in current_stores(Warehouse(spark, warehouse))]
+
+
+def test_stops_and_interleaved_deliveries_load_everything_once(spark, odd, scratch):
+    t = Tables(spark, odd)
+    cut = F.lit(SPLIT).cast("timestamp")
+    first = Delivery("first", t.booking_lines.where(F.col("received_at") < cut))
+    second = Delivery("second", t.booking_lines.where(F.col("received_at") >= cut))
+    plain, stopped = f"{scratch}/plain", f"{scratch}/stopped"
+    for warehouse in (plain, stopped):
+        seed_warehouse(spark, warehouse, t.flights, t.passengers, t.history, t.airport_lines)
+    for delivery in (second, first):
+        run_delivery(spark, plain, delivery, stop_after="load_history")
+    run_delivery(spark, stopped, first, stop_after="extract")
+    # Each load of the second delivery publishes its store but stops before the step is recorded.
+    run_delivery(spark, stopped, second, stop_after="extract")
+    for load in (load_flights, load_passengers, load_history):
+        load(Warehouse(spark, stopped), "second")
+    run_delivery(spark, stopped, second, stop_after="load_history")
+    run_delivery(spark, stopped, first, stop_after="load_history")
+    for got, expected in zip(_stores(stopped, spark), _stores(plain, spark), strict=True):
+        assert_same(got, expected)
+
+
+def test_archive_moves_every_file_and_fails_on_a_clash(spark, tmp_path):
+    names = ["in/day=1/a.json", "in/day=2/a.json", "airports/airports.dat"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    wh, files = Warehouse(spark, str(tmp_path / "warehouse")), [str(tmp_path / n) for n in names]
+    assert archive(wh, files, str(tmp_path / "archive")) == 3
+    assert [(tmp_path / "archive" / n).read_text() for n in names] == names
+    assert not any((tmp_path / n).exists() for n in names)
+    assert archive(wh, files, str(tmp_path / "archive")) == 0
+    (tmp_path / names[0]).write_text("delivered again")
+    with pytest.raises(RuntimeError, match="could not archive"):
+        archive(wh, files, str(tmp_path / "archive"))
+
+
+def test_files_read_by_a_delivery_are_archived_by_default(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("{}\n")
+    lines = read_booking_files(spark, str(tmp_path / "in"))
+    assert [f.rsplit("/", 1)[1] for f in delivered_files(Delivery("d", lines))] == ["a.json"]
