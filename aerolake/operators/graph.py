@@ -131,7 +131,8 @@ def weighted_pagerank(
     ``r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N)`` where ``D`` is
     the rank held by nodes without out-edges, by power iteration until the
     largest change of any rank is below ``tolerance`` times that rank.
-    Returns ``node, rank`` with ranks summing to 1.
+    Returns ``node, rank`` with ranks summing to 1; raises when ``max_rounds``
+    rounds do not get there.
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -178,5 +179,5 @@ def weighted_pagerank(
         ranks = updated
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge to {tolerance} in {max_rounds} rounds")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.matching import normalized as normalized_type
+from aerolake.operators.enrich import sized_broadcast
 from aerolake.operators.joins import null_safe_join
 from aerolake.operators.latest import latest_per_pair
 from aerolake.plans.legs import LegOptions, confirmed_legs
@@ -31,10 +32,12 @@ CATEGORICAL_FEATURES = ["passenger_type", "destination"]
 def pair_features(history: DataFrame, flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Status-sequence features of every pair, as of its last confirmation.
 
-    Only events up to the pair's last CONFIRMED event count, so a pair that
-    is confirmed now and a pair that was confirmed and later cancelled are
-    described the same way.  Every pair with a confirmation gets a row.  ``label`` is 1 when the current status is
-    CANCELLED, 0 when it is CONFIRMED, NULL otherwise.
+    Only events before the pair's last CONFIRMED event and that event itself
+    count, so a pair that is confirmed now and one that was confirmed and later
+    cancelled are described the same way; an event that can't be placed before
+    it might be the cancellation to predict.  Every pair with a confirmation
+    gets a row.  ``label`` is 1 when the current status is CANCELLED, 0 when it
+    is CONFIRMED, NULL otherwise.
     """
     known = history.where(F.col("uci").isNotNull())
     latest = latest_per_pair(known).select(
@@ -45,10 +48,9 @@ def pair_features(history: DataFrame, flights: DataFrame, passengers: DataFrame)
         .groupBy("uci", "flight_id")
         .agg(F.max("event_ts").alias("confirmed_at"))
     )
-    # Events without a time cannot be placed in the sequence; they count as
-    # part of it, as do all events of a pair whose confirmations are untimed.
     prefix = known.join(last_confirmed, ["uci", "flight_id"]).where(
-        F.col("event_ts").isNull() | F.col("confirmed_at").isNull() | (F.col("event_ts") <= F.col("confirmed_at"))
+        (F.col("event_ts") < F.col("confirmed_at"))
+        | ((F.col("bookingStatus") == "CONFIRMED") & F.col("event_ts").eqNullSafe(F.col("confirmed_at")))
     )
     status = F.col("bookingStatus")
     seq = prefix.groupBy("uci", "flight_id", "confirmed_at").agg(
@@ -112,22 +114,18 @@ def score_pairs(model, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("p_cancel", vector_to_array(F.col("probability"))[1])
 
 
-def propensity_of(
-    history: DataFrame, flights: DataFrame, passengers: DataFrame, options: LegOptions = LegOptions()
-) -> DataFrame:
+def propensity_of(history: DataFrame, flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """P(cancelled) for each current confirmed leg, learned from resolved pairs.
 
     Training uses every pair that was confirmed at some point and is now
-    either confirmed or cancelled, across all carriers; scoring covers the
-    carrier's current confirmed legs.
+    either confirmed or cancelled; scoring covers every pair of a known
+    passenger that is confirmed now, on any carrier.
     """
     # Training and scoring both read the features: checkpoint them once.
     checkpoint_root(history.sparkSession)
     features = pair_features(history, flights, passengers).checkpoint(eager=True)
     model = cancellation_model(features.where(F.col("label").isNotNull()))
-    legs = confirmed_legs(history, flights, passengers, options).select("uci", "flight_id").distinct()
-    current = features.join(legs, ["uci", "flight_id"], "left_semi")
-    return score_pairs(model, current).select(
+    return score_pairs(model, features.where("label = 0")).select(
         "uci", "flight_id", "destinationCountry", F.col("p_cancel").alias("cancel_probability")
     )
 
@@ -137,52 +135,63 @@ def propensity_of(
 
 
 def weekly_demand(legs: DataFrame) -> DataFrame:
-    """Confirmed legs per destination country and Monday-starting booking week."""
+    """Confirmed legs per destination country and complete Monday-starting booking week.
+
+    The week of the newest booking counts only when that booking was made on
+    its Sunday; before that, more bookings are still to come.
+    """
+    booked = legs.where(F.col("event_ts").isNotNull())
+    newest = booked.agg(F.to_date(F.date_trunc("week", F.date_add(F.max("event_ts"), 1))).alias("_open"))
+    week = F.to_date(F.date_trunc("week", "event_ts"))
     return (
-        legs.where(F.col("event_ts").isNotNull())
-        .groupBy("destinationCountry", F.to_date(F.date_trunc("week", "event_ts")).alias("week"))
+        booked.withColumn("week", week)
+        .groupBy("destinationCountry", "week")
         .agg(F.count(F.lit(1)).cast("double").alias("passengers"))
+        .join(F.broadcast(newest), F.col("week") < F.col("_open"))
+        .drop("_open")
     )
 
 
-def trend_forecast(series: DataFrame, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
-    """Least-squares linear trend per country over its last weeks, projected ahead.
+def trend_forecast(series: DataFrame, horizon: int = 4, half_life_weeks: float = 8.0) -> DataFrame:
+    """Weighted least-squares trend per country over all its weeks, projected ahead.
 
     ``series`` has ``destinationCountry, week, passengers``; weeks without
-    legs count as zero.  The fit uses the ``window_weeks`` weeks up to the
-    last week of the whole series, via per-country sums (no data leaves the
-    executors), and forecasts are clipped at zero.
+    legs count as zero, from the first week of the whole series to its last.
+    A week weighs half as much as one ``half_life_weeks`` later.  The fit
+    needs only sums per country, and forecasts are clipped at zero.
     """
-    last = series.agg(F.max("week")).first()[0]
-    if last is None:
+    ends = series.agg(F.min("week").alias("first"), F.max("week").alias("last")).first()
+    if ends["last"] is None:
         return series.sparkSession.createDataFrame(
             [], "destinationCountry string, week date, forecast_passengers double, fitted_weeks int"
         )
-    first = F.date_sub(F.lit(last), 7 * (window_weeks - 1))
-    offsets = F.sequence(F.lit(0), F.lit(window_weeks - 1))
+    weeks = (ends["last"] - ends["first"]).days // 7 + 1
+    first = F.lit(ends["first"])
     grid = (
         series.select("destinationCountry")
         .distinct()
-        .select("destinationCountry", F.explode(offsets).alias("x"))
+        .select("destinationCountry", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("x"))
         .withColumn("week", F.date_add(first, F.col("x") * 7))
     )
     observed = null_safe_join(grid, series, ["destinationCountry", "week"], "left").withColumn(
         "y", F.coalesce(F.col("passengers"), F.lit(0.0))
     )
     x, y = F.col("x").cast("double"), F.col("y")
+    w = F.pow(F.lit(0.5), (F.lit(weeks - 1) - x) / half_life_weeks)
     fit = observed.groupBy("destinationCountry").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"),
+        F.sum(w).alias("s"),
+        F.sum(w * x).alias("sx"),
+        F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"),
+        F.sum(w * x * y).alias("sxy"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
+    denom = F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
+        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("s")
     )
-    ahead = F.sequence(F.lit(window_weeks), F.lit(window_weeks + horizon - 1))
+    ahead = F.sequence(F.lit(weeks), F.lit(weeks + horizon - 1))
     return fit.select(
         "destinationCountry", "slope", "intercept", "n", F.explode(ahead).alias("x")
     ).select(
@@ -197,13 +206,20 @@ def trend_forecast(series: DataFrame, horizon: int = 4, window_weeks: int = 12)
 # Age imputation
 
 
-def impute_ages(passengers: DataFrame, history: DataFrame, flights: DataFrame) -> DataFrame:
+# Fewer known ages than this say too little about a type's travellers to one country.
+MIN_KNOWN_AGES = 5
+
+
+def impute_ages(
+    passengers: DataFrame, history: DataFrame, flights: DataFrame, min_known: int = MIN_KNOWN_AGES
+) -> DataFrame:
     """Fill missing or implausible ages from passenger type and main destination.
 
     A passenger's travel pattern is the destination country of most of its
     current confirmed legs (any carrier).  The imputed age is the median
-    known age of passengers of the same type and pattern, backing off to the
-    type alone and then to everyone.  Medians use Spark's quantile sketch.
+    known age of passengers of the same type and pattern when at least
+    ``min_known`` ages are known, backing off to the type alone and then to
+    everyone.  Medians use Spark's quantile sketch.
     """
     confirmed = latest_per_pair(history.where(F.col("uci").isNotNull())).where(
         F.col("bookingStatus") == "CONFIRMED"
@@ -227,17 +243,19 @@ def impute_ages(passengers: DataFrame, history: DataFrame, flights: DataFrame) -
     by_both = known.groupBy("ptype", "main_destination").agg(median.alias("_m2"), F.count(F.lit(1)).alias("_n2"))
     by_type = known.groupBy("ptype").agg(median.alias("_m1"))
     overall = known.agg(median.alias("_m0")).first()["_m0"]
+    # One row per type and country: broadcast, so that the many adults are not shuffled to one task.
+    by_both, by_type = sized_broadcast(by_both)[0], sized_broadcast(by_type)[0]
     enriched = null_safe_join(people, by_both, ["ptype", "main_destination"], "left").join(by_type, "ptype", "left")
     plausible = F.col("age").between(0, 120)
     imputed = (
         F.when(plausible, F.col("age"))
-        .when(F.col("_m2").isNotNull() & (F.col("_n2") >= 5), F.col("_m2"))
+        .when(F.col("_m2").isNotNull() & (F.col("_n2") >= min_known), F.col("_m2"))
         .when(F.col("_m1").isNotNull(), F.col("_m1"))
         .otherwise(F.lit(overall))
     )
     source = (
         F.when(plausible, F.lit("known"))
-        .when(F.col("_m2").isNotNull() & (F.col("_n2") >= 5), F.lit("type_and_destination"))
+        .when(F.col("_m2").isNotNull() & (F.col("_n2") >= min_known), F.lit("type_and_destination"))
         .when(F.col("_m1").isNotNull(), F.lit("type"))
         .otherwise(F.lit("overall"))
     )

@@ -25,12 +25,51 @@ def test_cancellation_model_beats_chance_on_held_out_pairs(spark, sf001):
 
 
 def test_propensity_scores_every_current_confirmed_leg(spark, sf001):
-    from aerolake.plans.status import confirmed_passenger_legs
+    from aerolake.plans.status import confirmed_bookings
 
     scores = models.cancellation_propensity(spark, sf001)
-    legs = confirmed_passenger_legs(spark, sf001).select("uci", "flight_id").distinct()
-    assert scores.select("uci", "flight_id").distinct().count() == legs.count()
-    assert scores.where("cancel_probability < 0 OR cancel_probability > 1").count() == 0
+    legs = confirmed_bookings(spark, sf001).where("uci IS NOT NULL").select("uci", "flight_id")
+    assert scores.select("uci", "flight_id").exceptAll(legs).isEmpty()
+    assert scores.count() == legs.count()
+    assert scores.where("cancel_probability < 0 OR cancel_probability > 1").isEmpty()
+
+
+def test_features_do_not_see_the_cancellation(spark):
+    at = lambda day: dt.datetime(2019, 5, day)
+    history = [("a", "CONFIRMED", "f", at(1)), ("a", "CANCELLED", "f", None), ("b", "CONFIRMED", "f", at(1)),
+               ("c", "WAITINGLIST", "f", at(1)), ("c", "CONFIRMED", "f", at(2)), ("c", "CANCELLED", "f", at(3))]
+    flights = spark.createDataFrame([("f", at(9), "X")], "flight_id string, departureDate timestamp, destinationCountry string")
+    people = spark.createDataFrame([], "uci string, age long, passengerType string")
+    rows = models.pair_features(
+        spark.createDataFrame(history, "uci string, bookingStatus string, flight_id string, event_ts timestamp"), flights, people
+    ).collect()
+    assert {r.uci: (r.events, r.cancelled_before, r.waitlisted) for r in rows} == {"a": (1, 0, 0), "b": (1, 0, 0), "c": (2, 0, 1)}
+
+
+def test_forecast_beats_repeating_the_last_week(spark, sf001):
+    from aerolake.plans.insights import ANY_FLIGHT
+    from aerolake.plans.legs import confirmed_legs
+
+    t = Tables(spark, sf001)
+    series = models.weekly_demand(confirmed_legs(t.history, t.flights, t.passengers, ANY_FLIGHT)).toPandas()
+    weeks = sorted(series["week"].unique())
+    error, naive = 0.0, 0.0
+    for cut in (-10, -7, -4):
+        past = series[series["week"] <= weeks[cut - 1]]
+        got = models.trend_forecast(spark.createDataFrame(past, "destinationCountry string, week date, passengers double"), 3).toPandas()
+        truth = series[series["week"].isin(weeks[cut : cut + 3])]
+        both = got.merge(truth, on=["destinationCountry", "week"], how="left").fillna({"passengers": 0.0})
+        last = past[past["week"] == weeks[cut - 1]].set_index("destinationCountry")["passengers"]
+        error += (both["forecast_passengers"] - both["passengers"]).abs().sum()
+        naive += (both["destinationCountry"].map(last).fillna(0.0) - both["passengers"]).abs().sum()
+    assert error < naive
+
+
+def test_demand_leaves_out_the_running_week(spark):
+    days = [dt.datetime(2019, 7, d) for d in (1, 7, 8, 10)]
+    demand = lambda ds: models.weekly_demand(spark.createDataFrame([("X", d) for d in ds], "destinationCountry string, event_ts timestamp"))
+    assert [(r.week, r.passengers) for r in demand(days).collect()] == [(dt.date(2019, 7, 1), 2)]
+    assert demand([*days, dt.datetime(2019, 7, 14, 12)]).count() == 2
 
 
 def test_trend_forecast_continues_a_straight_line(spark):

@@ -3,8 +3,10 @@
 from collections import defaultdict, deque
 
 import numpy as np
+import pytest
 
 import brute
+from aerolake.operators.graph import weighted_pagerank
 from aerolake.plans import network
 from aerolake.sources.tables import Tables
 
@@ -80,3 +82,9 @@ def test_airport_rank_solves_the_pagerank_equation(spark, sf001):
     assert set(got) == set(nodes)
     for a_, i in idx.items():
         assert abs(got[a_] - exact[i]) <= 1e-9 * exact[i]
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        weighted_pagerank(edges, max_rounds=2)

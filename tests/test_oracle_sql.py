@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from aerolake.plans import audits, delivery, insights, reports, status
+from aerolake.plans import audits, capacity, delivery, insights, reports, status
 from compare import assert_same, duckdb_rows, rows_of
 
 LIBRARY = Path(__file__).resolve().parent.parent / "aerolake"
 
 QUERIES = {}
-for module in (reports, status, delivery, audits, insights):
+for module in (reports, status, delivery, audits, insights, capacity):
     for path in sorted((LIBRARY / "plans").glob("*.sql")):
         fn = getattr(module, path.stem, None)
         if callable(fn):
