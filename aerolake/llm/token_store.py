@@ -58,12 +58,13 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """Every id in order."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             digit = np.unpackbits(self.planes[level], count=self.n).view(bool)
             earlier = np.empty_like(ids)
             earlier[~digit] = ids[: self.zeros[level]]
-            earlier[digit] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            earlier[digit] = ids[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             ids = earlier
         return ids
 
@@ -198,7 +199,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
                 store, place = fs.FileSystem.from_uri(path)
                 with store.open_input_file(place) as source:
                     matrix, doc_ids, ends = from_buffer(source.read_buffer())
-                    ids = memoryview(matrix.all().astype("<u4", copy=False)).cast("B")
+                    ids = memoryview(matrix.all().astype("<u4")).cast("B")
                     stops = ends.astype(np.int64)
                     starts = np.concatenate([[0], stops[:-1]])
                     yield pd.DataFrame({

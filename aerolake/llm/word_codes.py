@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -45,7 +46,8 @@ class WordCodes:
             known.clear()
             new = list(set(words))
         if new:
-            known.update((w, np.array(ids, self.dtype).tobytes()) for w, ids in zip(new, self.encode(new), strict=True))
+            code = np.dtype(self.dtype).char
+            known.update((w, array(code, ids).tobytes()) for w, ids in zip(new, self.encode(new), strict=True))
         return np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
 
 
