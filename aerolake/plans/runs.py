@@ -278,16 +278,16 @@ def delivered_files(delivery: Delivery) -> list[str]:
     return delivery.files or sorted({f for df in inputs if df is not None for f in df.inputFiles()})
 
 
-def archive(wh: Warehouse, files: list[str], archive_dir: str | None) -> int:
+def archive(wh: Warehouse, files: list[str], archive_dir: str | None, root: str | None = None) -> int:
     """Move delivered files into the archive folder; returns how many moved.
 
-    Files keep their path below their common parent folder, since names repeat
-    from day to day.  A file that an earlier, stopped run has moved is left
+    Files keep their path below ``root``, by default their common parent
+    folder, since names repeat from day to day.  A file that an earlier, stopped run has moved is left
     alone; one that can't be moved fails the step.
     """
     if not archive_dir or not files:
         return 0
-    common = posixpath.commonpath([posixpath.dirname(f) for f in files])
+    common = root or posixpath.commonpath([posixpath.dirname(f) for f in files])
 
     def move(path: str) -> int:
         target = f"{archive_dir.rstrip('/')}/{posixpath.relpath(path, common)}"

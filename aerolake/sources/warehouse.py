@@ -152,13 +152,14 @@ class Warehouse:
         df.write.mode("overwrite").parquet(target)
         return target
 
-    def read_batches(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Complete batches of append-only table ``name`` (numeric ids below ``before``)."""
+    def read_batches(self, name: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
+        """Complete batches of append-only table ``name`` (numeric ids between ``after`` and ``before``)."""
         ids = []
         for child in self.children(self.path(name)):
             m = _BATCH.match(child)
             if m and self.exists(self.path(name, child, SUCCESS)):
-                if before is None or (m.group(1).isdigit() and int(m.group(1)) < before):
+                number = int(m.group(1)) if m.group(1).isdigit() else None
+                if all(b is None or (number is not None and s * number < s * b) for s, b in ((1, before), (-1, after))):
                     ids.append(m.group(1))
         if not ids:
             return None

@@ -34,13 +34,8 @@ def booking_file_stream(
     spark: SparkSession,
     inbox: str,
     files_per_batch: int | None = None,
-    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Streaming frame of raw lines with their file, arrival time and split.
-
-    With ``archive_dir``, Spark moves each file there once the batch that
-    read it has committed.
-    """
+    """Streaming frame of raw lines with their file, arrival time and split."""
     use_utc(spark)
     reader = (
         spark.readStream.format("text")
@@ -50,8 +45,6 @@ def booking_file_stream(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.load(inbox).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
@@ -83,7 +76,6 @@ def run_available(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     files_per_batch: int | None = None,
-    archive_dir: str | None = None,
 ) -> None:
     """Process every file not yet committed in ``checkpoint``, then stop.
 
@@ -94,7 +86,7 @@ def run_available(
     rewrites the same outputs.
     """
     inbox_uri = qualified(spark, inbox)
-    stream = booking_file_stream(spark, inbox, files_per_batch, archive_dir)
+    stream = booking_file_stream(spark, inbox, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch_lines(batch, inbox_uri), batch_id)
