@@ -11,17 +11,21 @@ are the document's ids.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.llm.word_codes import WORD_START, piece_codes
 
 MODEL = "piece_bpe_32k.model"
+# Chunks handed back to Spark at a time.
+ROWS = 256
 
 
 def model_path(folder: str | None = None) -> str:
@@ -39,65 +43,63 @@ def divided(text: str, size: int) -> list[str]:
     return [text[a:b] for a, b in pairwise([*starts, len(text)])]
 
 
-def text_chunks(text: Column, size: int) -> Column:
-    """``divided`` texts; only texts longer than ``size`` leave the JVM for it."""
+def _long_in_parts(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Rows with ``chunk`` and ``text``; texts longer than ``size`` are divided
+    and their parts spread over the tasks."""
 
     @F.pandas_udf("array<string>")
     def divide(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else divided(t, size) for t in texts], dtype=object)
+        return pd.Series([divided(t, size) for t in texts], dtype=object)
 
-    return F.coalesce(divide(F.when(F.length(text) > size, text)), F.array(text))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    short = docs.where(F.length(text) <= size).select(*others, F.lit(0).alias("chunk"), text)
+    parts = F.posexplode(divide(F.col(text))).alias("chunk", text)
+    return short.unionByName(docs.where(F.length(text) > size).select(*others, parts).hint("rebalance"))
 
 
 def with_piece_ids(docs: DataFrame, model: str, chunk: int = 1_000_000, text: str = "text") -> DataFrame:
     """One row per chunk of each document: its columns without the text,
-    ``chunk`` (from 0), ``chunk_text`` and ``ids``.
+    ``chunk`` (from 0), ``ids`` and ``round_trip``.
 
-    A NULL or empty text has one chunk without ids.  Columns of ``docs`` with
+    ``round_trip`` says whether the ids decode to exactly the chunk's text; it
+    is false only for texts with U+2581, the model's own mark for a space.  A
+    NULL or empty text has one chunk without ids.  Columns of ``docs`` with
     one of the new names are replaced.
     """
+    kept = [c for c in docs.columns if c not in (text, "chunk", "ids", "round_trip")]
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        codes = piece_codes(model)
-        for chunks, numbers in texts:
-            # The library puts a space before a text; later chunks bring their own.
-            yield pd.Series([codes(t if n or not t else " " + t) if t else np.zeros(0, np.int32) for t, n in zip(chunks, numbers, strict=True)])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, decode = piece_codes(model), piece_decoder(model)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                ids, same = [], []
+                for part, t in zip(rows.column("chunk").to_pylist(), rows.column("__text").to_pylist(), strict=True):
+                    # The library puts a space before a text; later chunks bring their own.
+                    ids.append(codes(t if part or not t else " " + t))
+                    same.append(decode(ids[-1], part) == t)
+                columns = [*rows.columns[:-1], pa.array(ids, pa.list_(pa.int32())), pa.array(same)]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "chunk", "ids", "round_trip"])
 
-    added = (text, "chunk", "chunk_text", "ids")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    parts = F.posexplode(text_chunks(F.coalesce(F.col(text), F.lit("")), chunk)).alias("chunk", "chunk_text")
-    return docs.select(*kept, parts).withColumn("ids", encode("chunk_text", "chunk"))
+    chunks = _long_in_parts(docs.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(F.col(text), F.lit("")).alias("__text")), "__text", chunk)
+    schema = T.StructType([*chunks.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
+    return chunks.mapInArrow(encode, schema)
 
 
-def decoded(ids: Column, chunk: Column, model: str) -> Column:
-    """The text of each chunk of ids."""
+def piece_decoder(model: str) -> Callable[[np.ndarray, int], str]:
+    """Turns the ids of a chunk back into its text."""
+    from sentencepiece import SentencePieceProcessor
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-
-        pieces = SentencePieceProcessor(model_file=model)
-        # Decoding drops the space before a text; a space put first keeps that of later chunks.
-        space = pieces.piece_to_id("▁")
-        for values, numbers in batches:
-            yield pd.Series(pieces.decode([[space] * bool(n) + v.tolist() for v, n in zip(values, numbers, strict=True)]), dtype=object)
-
-    return decode(ids, chunk)
+    pieces = SentencePieceProcessor(model_file=model)
+    # Decoding drops the space before a text; a space put first keeps that of later chunks.
+    space = [pieces.piece_to_id("\u2581")]
+    return lambda ids, chunk: pieces.decode((space if chunk else []) + ids.tolist())
 
 
 def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, chunk, ids, n_tokens, round_trip`` of every document's chunks.
-
-    ``round_trip`` says whether the ids give back exactly the chunk's text.
-    Only texts with U+2581, the model's own mark for a space, can fail.
-    """
-    path = model or model_path()
-    coded = with_piece_ids(docs.select("doc_id", "text"), path)
-    return coded.select(
-        "doc_id", "chunk", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (decoded(F.col("ids"), F.col("chunk"), path) == F.col("chunk_text")).alias("round_trip"),
-    )
+    """``doc_id, chunk, ids, round_trip, n_tokens`` of every document's chunks."""
+    coded = with_piece_ids(docs.select("doc_id", "text"), model or model_path())
+    return coded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from aerolake.llm import pieces, word_codes
@@ -32,13 +33,13 @@ def test_chunks_equal_whole_texts(documents, chunk):
     from sentencepiece import SentencePieceProcessor
 
     whole, texts = SentencePieceProcessor(model_file=pieces.model_path()), odd_texts()
-    coded = pieces.with_piece_ids(documents(list(enumerate(texts))), pieces.model_path(), chunk)
-    coded = coded.withColumn("back", pieces.decoded(coded.ids, coded.chunk, pieces.model_path())).collect()
+    coded = pieces.with_piece_ids(documents(list(enumerate(texts))), pieces.model_path(), chunk).collect()
+    decode = pieces.piece_decoder(pieces.model_path())
     for i, text in enumerate(texts):
         parts = sorted((r for r in coded if r.doc_id == i), key=lambda r: r.chunk)
-        assert "".join(r.chunk_text for r in parts) == text
         assert [x for r in parts for x in r.ids] == whole.encode(text)
-        assert "".join(r.back for r in parts) == text.replace("▁", " ")
+        assert "".join(decode(np.array(r.ids, int), r.chunk) for r in parts) == text.replace("▁", " ")
+        assert all(r.round_trip for r in parts) == ("▁" not in text)
     assert chunk > 1000 or len(coded) > len(texts)
 
 
