@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.text import WORD_GAP, saved, words
+from aerolake.operators.enrich import sized_broadcast
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -243,9 +244,10 @@ def bad_labels(labels: DataFrame) -> DataFrame:
 
 
 def judged_counts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[Rule]]:
-    """Counts and features of every document (text left out), saved once, and
+    """Counts and features of every document (``row`` for its text), saved once, and
     the rules learned from those that ``labels`` covers."""
-    counts = saved(with_features(with_counts(docs.select("doc_id", "text"))).drop("text"), "quality-counts")
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    counts = saved(with_features(with_counts(rows)).drop("text"), "quality-counts")
     # Documents that the fixed limits reject teach the rules nothing.
     return counts, learn_rules(counts.where(~base_failed()).join(bad_labels(labels), "doc_id"))
 
@@ -267,7 +269,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Rows, columns and repeated ids are kept as they are.  A document without
     text fails.
     """
-    _, rules = judged_counts(docs, labels)
-    mark = "__quality_"
-    judged = with_features(with_counts(docs, prefix=mark), prefix=mark)
-    return judged.where(~base_failed(mark) & ~rejected(rules, mark)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    counts, rules = judged_counts(docs, labels)
+    # Joined rather than computed again: a filter on the counts would be pushed into the expressions that make them.
+    gone, _ = sized_broadcast(counts.where(base_failed() | rejected(rules)).select(F.col("row").alias("__row")).distinct())
+    marked = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    return marked.join(gone, "__row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
