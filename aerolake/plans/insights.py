@@ -298,9 +298,13 @@ def itineraries_of(history: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def approx_distinct_passengers_of(legs: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct passengers per country (about 1% error)."""
+    """Estimated distinct passengers per country (about 1% error).
+
+    The sketch counts small groups almost exactly, where one passenger more or
+    less would already be several percent.
+    """
     return legs.groupBy("destinationCountry").agg(
-        F.approx_count_distinct("uci", 0.01).cast("double").alias("approx_passengers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("uci", 14)).cast("double").alias("approx_passengers"),
         F.count(F.lit(1)).alias("legs"),
     )
 

@@ -34,6 +34,7 @@ from aerolake.functions.calendar import (
     season,
 )
 from aerolake.functions.matching import matches
+from aerolake.functions.timeparse import period_bound
 from aerolake.operators.enrich import sized_broadcast
 from aerolake.operators.latest import in_period, latest_per_pair, lower_bound
 from aerolake.session import use_utc
@@ -103,10 +104,16 @@ def select_flights(
 
 
 def current_status(history: DataFrame, options: LegOptions) -> DataFrame:
-    """Current status rows of the wanted status (any when None) inside the period."""
+    """Current status rows of the wanted status (any when None) inside the period.
+
+    A history stored by ``event_date`` is read from the period's first day on.
+    """
     bound = lower_bound(options.start, options.end)
     if bound is not None:
         history = history.where(bound)
+        if "event_date" in history.columns:
+            history = history.where(F.col("event_date") >= F.to_date(period_bound(options.start)))
+    history = history.drop("event_date")
     kept = latest_per_pair(history)
     if options.status is not None:
         kept = kept.where(matches(F.col("bookingStatus"), options.status, options.ignore_case))

@@ -386,8 +386,10 @@ def seed_warehouse(
 
 def report_from_warehouse(spark: SparkSession, warehouse_root: str, options: LegOptions = LegOptions()) -> DataFrame:
     """The weekday-and-season report over a warehouse's current stores."""
-    history, flights, passengers = current_stores(Warehouse(spark, warehouse_root))
-    return weekday_season_report(history, flights, passengers, options)
+    wh = Warehouse(spark, warehouse_root)
+    _, flights, passengers = current_stores(wh)
+    # With its event days, so that a period skips the folders before it.
+    return weekday_season_report(wh.read_history(), flights, passengers, options)
 
 
 def history_from_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:

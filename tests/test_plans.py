@@ -70,3 +70,17 @@ def test_history_load_reads_only_the_batch_days(spark, sf001, scratch):
     batch = delivery.extract_bookings(spark, sf001)
     text = formatted(delivery.new_status_events(wh.read_history(), batch))
     assert "dynamicpruningexpression(event_date" in text
+
+
+def test_period_report_reads_only_the_days_from_its_start(spark, sf0001, scratch):
+    from aerolake.plans.legs import LegOptions
+    from aerolake.plans.runs import report_from_warehouse, seed_warehouse
+    from aerolake.sources.tables import Tables
+    from compare import assert_same, rows_of
+
+    t = Tables(spark, sf0001)
+    seed_warehouse(spark, scratch, t.flights, t.passengers, t.history)
+    period = LegOptions(start="2019-06-01", end="2019-07-31")
+    report = report_from_warehouse(spark, scratch, period)
+    assert "PartitionFilters: [isnotnull(event_date" in formatted(report)
+    assert_same(rows_of(report), rows_of(reports.weekday_season_report(t.history, t.flights, t.passengers, period)))
