@@ -1,26 +1,19 @@
-"""Keyed upserts and insert-if-absent merges as DataFrame operations.
+"""Keyed upserts as DataFrame operations.
 
 Plain Parquet tables have no MERGE, so a merge is computed as a new table
 version: an anti join keeps the stored rows the batch does not replace, and a
 union adds the batch.  The caller writes the result to a new location before
-swapping it in (see ``aerolake.sources.sinks.replace_table``).
+swapping it in (see ``aerolake.sources.warehouse.Warehouse.publish``).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
-    parts = [
-        left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys
-    ]
-    return reduce(lambda a, b: a & b, parts)
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows replace stored rows with equal non-NULL keys; the rest are kept.
 
@@ -34,26 +27,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(batch)
 
 
-def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows unchanged plus batch rows with no stored row of equal keys.
-
-    Equality is plain SQL equality, so a batch row with a NULL key part
-    matches nothing and is always added.  Batch repeats are not collapsed
-    here; pass a distinct batch.
-    """
-    batch = batch.select(*target.columns)
-    return target.unionByName(new_rows(target, batch, keys))
-
-
-def new_rows(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
-    """Batch rows that have no stored row with equal keys."""
-    t = target.select(*keys).distinct()
-    if null_safe:
-        cond = _key_match(batch, t, keys, True)
-        return batch.join(t, cond, "left_anti")
-    return batch.join(t, keys, "left_anti")
-
-
 def merge_into_table(batch: DataFrame, table: str, keys: list[str], insert_only: bool = False) -> None:
     """Upsert (or insert-if-absent) ``batch`` into catalog table ``table`` in place.
 

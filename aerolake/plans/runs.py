@@ -38,6 +38,7 @@ from aerolake.plans.legs import LegOptions, confirmed_legs
 from aerolake.plans.reports import (
     COUNTRY_KEYS,
     WEEKDAY_SEASON_KEYS,
+    combine_partials,
     demographics_report,
     finish,
     weekday_season_report,
@@ -263,11 +264,14 @@ def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None)
             f"{target}/_STORES",
             _stores_signature(wh.versions(FLIGHTS)[-1], wh.versions(PASSENGERS)[-1], wh.history_batches(), options),
         )
-        weekly = finish(wh.spark.read.parquet(target), WEEKDAY_SEASON_KEYS)
+        state = wh.spark.read.parquet(target)
+        weekly = finish(state, WEEKDAY_SEASON_KEYS)
+        # Sums per weekday and season add up to those per country.
+        countries = finish(state.groupBy(*COUNTRY_KEYS).agg(*combine_partials()), COUNTRY_KEYS)
     else:
         weekly = weekday_season_report(history, flights, passengers, options)
+        countries = demographics_report(history, flights, passengers, options)
     write_report_csv(weekly, wh.path("reports", "country_weekday_season"), report_order(WEEKDAY_SEASON_KEYS))
-    countries = demographics_report(history, flights, passengers, options)
     write_report_csv(countries, wh.path("reports", "country_demographics"), report_order(COUNTRY_KEYS))
     return incremental
 

@@ -43,11 +43,6 @@ def parse_airport_text_fields(lines: DataFrame, line_col: str = "line") -> DataF
     return lines.select(*keep, parsed.alias("_raw")).select(*keep, "_raw.*")
 
 
-def read_airport_files(spark: SparkSession, path: str) -> DataFrame:
-    """Airports from every CSV file under ``path`` (any Hadoop-compatible URI)."""
-    return spark.read.schema(AIRPORT).options(**CSV_OPTIONS).option("header", "false").csv(path)
-
-
 def airports_from_lines(airport_lines: DataFrame) -> DataFrame:
     """The airports table as loaded from a table of text lines (``line_no, line``)."""
     return parse_airport_lines(airport_lines).select(*[F.col(f"`{c}`") for c in AIRPORT_COLUMNS])

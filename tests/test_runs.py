@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.plans.reports import weekday_season_report
+from aerolake.plans.reports import demographics_report, weekday_season_report
 from aerolake.plans.runs import (
     Delivery,
     archive,
@@ -40,6 +40,10 @@ def test_second_delivery_refreshes_reports_incrementally(spark, sf0001, scratch)
         "number_of_adults bigint, number_of_children bigint, average_age double"
     ).csv(f"{warehouse}/reports/country_weekday_season")
     assert_same(rows_of(written), rows_of(full))
+    countries = spark.read.option("header", "true").schema(
+        "destinationCountry string, number_of_passengers bigint, number_of_adults bigint, number_of_children bigint, average_age double"
+    ).csv(f"{warehouse}/reports/country_demographics")
+    assert_same(rows_of(countries), rows_of(demographics_report(history, flights, passengers)))
     assert_same(rows_of(report_from_warehouse(spark, warehouse)), rows_of(full))
 
 
