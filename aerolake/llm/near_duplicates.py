@@ -7,9 +7,10 @@ a shingle contributes one contiguous slice of a table instead of one hash per
 coordinate.  Documents that agree on a band of coordinates are candidates,
 and every link is confirmed on the full sets.
 
-Work stays linear in the number of documents: equal sets are one node from
-the start, and within a bucket each set is compared with the most central one
-and then, where separate components remain, with a few more.
+Large groups are never compared pair by pair: equal sets are one node from the
+start, and within a bucket each set is compared with the most central one.
+Where separate components remain, sets meet through what sets them apart from
+their group, which finds every link between them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -159,22 +161,78 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return _ordered(members.join(centre.select("bucket", (-F.col("top.id")).alias("other")), "bucket").where("doc_id != other"))
 
 
-def _cross_pairs(members: DataFrame, components: DataFrame, all_up_to: int = 16, central: int = 8) -> DataFrame:
-    """Pairs that share a bucket but still lie in different components.
+def _mixed(members: DataFrame) -> DataFrame:
+    """``bucket, doc_id, component, n`` of buckets whose sets lie in different components."""
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n")).where("a != b")
+    return members.select("bucket", "doc_id", "component").join(mixed.select("bucket", "n"), "bucket")
 
-    Buckets of at most ``all_up_to`` sets give all such pairs; in larger ones
-    every set meets the ``central`` heaviest.
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    other = members.select("bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    return _ordered(members.join(other, "bucket").where("component < other_component"))
+
+
+def _cross_pairs(docs: DataFrame, members: DataFrame, components: DataFrame, how: Linking, all_up_to: int = 16) -> DataFrame:
+    """Pairs that join every two components with a link inside a bucket.
+
+    Buckets of at most ``all_up_to`` sets give all their pairs.  Larger ones
+    that overlap form a group, and groups are divided without losing a link:
+    each set is described by its differences from the group's core, the
+    shingles of more than half of its sets.  Two linked sets without a common
+    difference are both linked to the set nearest to the core.  All others
+    meet again in a smaller group, that of a difference they share; as in a
+    prefix filter, a few of each set's rarest differences are enough.
     """
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id")
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    labelled = saved(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
-    heaviest = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
-    centres = (
-        labelled.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= all_up_to)
-        .where((F.col("n") <= all_up_to) | (F.col("place") <= central))
-        .select("bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    mixed = saved(_mixed(labelled), "mixed-buckets")
+    pairs, large = [_all_pairs(mixed.where(F.col("n") <= all_up_to))], mixed.where(F.col("n") > all_up_to)
+    if large.isEmpty():
+        return pairs[0]
+    hubs = large.groupBy("bucket").agg(F.min("doc_id").alias("dst"))
+    ids = saved(large.select("doc_id", "component").distinct(), "grouped-ids")
+    groups = connected_components(ids.select(F.col("doc_id").alias("node")), large.join(hubs, "bucket").select(F.col("doc_id").alias("src"), "dst"))
+    sets = saved(_full_sets(docs, ids.select("doc_id"), how), "grouped-sets")
+    large = ids.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket")), "doc_id")
+    while not large.isEmpty():
+        near, parts = _divided(large.select("bucket", "doc_id", "component").join(sets, "doc_id"), how)
+        parts = saved(_mixed(parts), "divided-groups")
+        pairs += [near, _all_pairs(parts.where(F.col("n") <= all_up_to))]
+        large = parts.where(F.col("n") > all_up_to)
+    return reduce(DataFrame.unionByName, pairs).distinct()
+
+
+def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame]:
+    """Pairs with the set nearest to each group's core, and the smaller groups.
+
+    With differences D, sets s and t are linked when ``excess(s) + excess(t)``
+    is at most ``2 * (100 + percent) * |D(s) & D(t)|``.
+    """
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    seen = members.select("bucket", F.explode("shingles").alias("shingle")).groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("seen"))
+    common = saved(
+        seen.join(sizes, "bucket").where("8 * seen > n").groupBy("bucket").agg(
+            F.collect_list(F.when(F.expr("2 * seen > n"), F.col("shingle"))).alias("core"),
+            F.collect_list(F.when(F.expr("8 * least(seen, n - seen) > n"), F.col("shingle"))).alias("frequent"),
+        ), "group-cores"
+    )
+    cores, _ = sized_broadcast(common, max_rows=0)
+    none = F.array().cast("array<bigint>")
+    core, frequent = F.coalesce("core", none), F.coalesce("frequent", none)
+    apart = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
+    described = saved(
+        members.join(cores, "bucket", "left").withColumn("apart", apart).select(
+            "bucket", "doc_id", "component",
+            ((100 + how.percent) * F.size("apart") - (100 - how.percent) * F.size("shingles")).alias("excess"),
+            F.concat(F.array_sort(F.array_except("apart", frequent)), F.array_sort(F.array_intersect("apart", frequent))).alias("apart"),
+        ), "differences"
     )
-    return _ordered(labelled.join(centres, "bucket").where("component != other_component"))
+    nearest, _ = sized_broadcast(described.groupBy("bucket").agg(F.min(F.struct("excess", "doc_id", "component")).alias("nearest")))
+    both = described.join(nearest, "bucket").withColumn("together", F.col("excess") + F.col("nearest.excess"))
+    near = both.where("together <= 0 AND component != nearest.component").select("doc_id", F.col("nearest.doc_id").alias("other"))
+    shared = F.greatest(F.lit(1), F.ceil(F.col("together") / (2 * (100 + how.percent)))).cast("int")
+    prefix = F.slice("apart", 1, F.greatest(F.lit(0), F.size("apart") - shared + 1))
+    parts = both.select("bucket", "doc_id", "component", F.explode(prefix).alias("difference"))
+    return _ordered(near), parts.select(F.xxhash64("bucket", "difference").alias("bucket"), "doc_id", "component")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -197,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, how: Linking = Linking()) -> DataFram
     nodes = members.select(F.col("doc_id").alias("node")).distinct()
     links = saved(confirmed(docs, _central_pairs(members), how), "links")
     components = saved(connected_components(nodes, links), "components")
-    more = saved(confirmed(docs, saved(_cross_pairs(members, components), "cross-pairs"), how), "links")
+    more = saved(confirmed(docs, saved(_cross_pairs(docs, members, components, how), "cross-pairs"), how), "links")
     if not more.isEmpty():
         components = connected_components(nodes, links.unionByName(more))
     groups = sets.join(components, F.col("first_id") == F.col("node"), "left").select(

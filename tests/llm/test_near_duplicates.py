@@ -61,5 +61,17 @@ def test_filter_keeps_one_of_each_group(documents):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, *sorted(i for i, (_, c) in groups.items() if i == c)]
 
 
+def test_pairs_on_template_pages_just_under_the_threshold(documents, tables, spark):
+    # Made-up pages: 91 of 100 shingles are the template's, which is too few for a link; pairs share one more.
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghijklm", k=6))
+    template, rows = [word() for _ in range(93)], []
+    for i in range(150):
+        own = word()
+        rows += [(2 * i + k, " ".join([*template, own, *(word() for _ in range(8))])) for k in (0, 1)]
+    got = near_duplicates.document_groups(spark, tables(documents=documents(rows))).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_no_documents(documents):
     assert near_duplicates.near_duplicate_groups(documents([])).count() == 0
