@@ -23,10 +23,17 @@ UNITS = (
     "s sec min h hr hrs seconds minutes hours days weeks months years mph kmh "
     "dollars cents euros usd eur degrees percent watts volts joules hz gb mb kb"
 ).split()
-# A number, its unit, and a capitalised word that follows another word of the same sentence.
+# Words that open a sentence without naming anyone; they tell questions from statements.
+OPENERS = (
+    "The An This That These Those It Its He She They We You His Her Their Our Your My There Here "
+    "What Which Who Whom Whose When Where Why How If In On At By For From To Of With Without As After Before During "
+    "And Or But So Then Each Every All Some Both Is Are Was Were Do Does Did Has Have Had Can Could Should Would"
+).split()
+# A number, its unit, and a capitalised word, which counts alike wherever it stands in a sentence.
 NUMBER = r"(?<![\p{L}\p{N}])[$€£]?([0-9](?:[0-9.,]*[0-9])?)%?(?![\p{L}\p{N}])"
 UNIT = rf"(?i)(?<=[0-9]\x20)({'|'.join(UNITS)})(?!\p{{L}})"
-NAME = r"(?<=[\p{L}\p{N},;]\x20)(\p{Lu}\p{Ll}+)"
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
+INSIDE = r"(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{Ll}+"
 SLOT = "^(numberslot|unitslot|nameslot)(.*)$"
 
 
@@ -102,7 +109,12 @@ def _consistency(hits: DataFrame, held: DataFrame, items: DataFrame, texts: Data
     of placeholder, at the shift where most windows line up."""
     shifts = hits.join(held, ["row", "item_id"], "left_semi").groupBy("row", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).count()
     best = shifts.groupBy("row", "item_id").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"))
-    asked = _slots(items, "item_id").withColumnRenamed("value", "item_value")
+    # A word that is capitalised only where a sentence opens may be no name, so its value proves nothing.
+    names = items.select("item_id", F.transform(F.regexp_extract_all("text", F.lit(INSIDE), F.lit(0)), F.lower).alias("names"))
+    asked = (
+        _slots(items, "item_id").join(names, "item_id").where("kind != 'nameslot' OR exists(names, n -> startswith(value, n))")
+        .select("item_id", "place", "kind", F.col("value").alias("item_value"))
+    )
     given = _slots(texts.select("row", "text").distinct(), "row")
     pairs = (
         best.join(asked, "item_id").withColumn("place", F.col("place") + F.col("shift")).join(given, ["row", "place", "kind"])

@@ -37,6 +37,13 @@ def test_finds_copies_and_changed_values(spark, documents):
     assert not {i for i, *_ in got} & {3, 4, 6, 7, 8}
 
 
+def test_names_that_open_sentences(spark, documents):
+    item = "Mark has 5 apples. Mark buys 3 more. Mark eats 2. How many apples does Mark have?"
+    changed = "Anna has 9 apples. Anna buys 4 more. Anna eats 6. How many apples does Anna have?"
+    rows = [(1, changed), (2, f"some words before {item}"), (3, "Anna has 9 apples. How many pears does Anna buy?")]
+    assert matches(spark, documents, rows, [(1, item)]) == [(1, 1, False), (2, 1, True)]
+
+
 def test_every_plain_item_is_found_wherever_it_stands(spark, documents):
     rng = random.Random(7)
     items = [(i, prose(rng, rng.randrange(12, 60)).capitalize() + ".") for i in range(40)]
