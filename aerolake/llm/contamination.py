@@ -92,7 +92,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, how: Matching = Mat
     covered = hits.groupBy("row", "item_id").agg(F.count_distinct("hash").alias("found"))
     held = saved(
         covered.join(sizes, "item_id").where(F.col("found") >= how.share * F.col("windows"))
-        .select("row", "item_id", (F.col("found") / F.col("windows")).alias("share")), "benchmark-held"
+        .select("row", "item_id", "windows", (F.col("found") / F.col("windows")).alias("share")), "benchmark-held"
     )
     rows, _ = sized_broadcast(held.select("row").distinct())
     texts = saved(keyed.join(rows, "row", "left_semi"), "benchmark-documents")
@@ -108,7 +108,10 @@ def _consistency(hits: DataFrame, held: DataFrame, items: DataFrame, texts: Data
     """Whether each item value stands for one document value and back, per kind
     of placeholder, at the shift where most windows line up."""
     shifts = hits.join(held, ["row", "item_id"], "left_semi").groupBy("row", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).count()
-    best = shifts.groupBy("row", "item_id").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"))
+    best = (
+        shifts.groupBy("row", "item_id").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"), F.max("count").alias("aligned"))
+        .join(held, ["row", "item_id"]).select("row", "item_id", "shift", (F.col("aligned") >= F.col("windows")).alias("whole"))
+    )
     # A word that is capitalised only where a sentence opens may be no name, so its value proves nothing.
     names = items.select("item_id", F.transform(F.regexp_extract_all("text", F.lit(INSIDE), F.lit(0)), F.lower).alias("names"))
     asked = (
@@ -118,16 +121,19 @@ def _consistency(hits: DataFrame, held: DataFrame, items: DataFrame, texts: Data
     given = _slots(texts.select("row", "text").distinct(), "row")
     pairs = (
         best.join(asked, "item_id").withColumn("place", F.col("place") + F.col("shift")).join(given, ["row", "place", "kind"])
-        .groupBy("row", "item_id", "kind", "item_value", "value").count()
+        .groupBy("row", "item_id", "whole", "kind", "item_value", "value").count()
     )
-    # A few slips are allowed for: most placeholders must follow the mapping.
-    forth = pairs.groupBy("row", "item_id", "kind", "item_value").agg(F.max("count").alias("kept"), F.sum("count").alias("all"),
+    # A few slips are allowed for: most placeholders must follow the mapping.  Where the whole
+    # template lines up, different values may become equal, and few placeholders prove nothing.
+    forth = pairs.groupBy("row", "item_id", "whole", "kind", "item_value").agg(F.max("count").alias("kept"), F.sum("count").alias("all"),
                                                                    F.sum(F.when(F.col("item_value") == F.col("value"), F.col("count")).otherwise(0)).alias("same"))
     back = pairs.groupBy("row", "item_id", "kind", "value").agg(F.max("count").alias("kept"))
+    most = 0.8 * F.col("all")
+    consistent = (F.least("forth", "back") >= most) | (F.col("whole") & ((F.col("forth") >= most) | (F.col("all") < 5)))
     return (
-        forth.groupBy("row", "item_id").agg(F.sum("kept").alias("forth"), F.sum("all").alias("all"), F.sum("same").alias("same"))
+        forth.groupBy("row", "item_id", "whole").agg(F.sum("kept").alias("forth"), F.sum("all").alias("all"), F.sum("same").alias("same"))
         .join(back.groupBy("row", "item_id").agg(F.sum("kept").alias("back")), ["row", "item_id"])
-        .select("row", "item_id", (F.least("forth", "back") >= 0.8 * F.col("all")).alias("consistent"), (F.col("same") == F.col("all")).alias("same_values"))
+        .select("row", "item_id", consistent.alias("consistent"), (F.col("same") == F.col("all")).alias("same_values"))
     )
 
 

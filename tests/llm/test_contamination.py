@@ -44,6 +44,12 @@ def test_names_that_open_sentences(spark, documents):
     assert matches(spark, documents, rows, [(1, item)]) == [(1, 1, False), (2, 1, True)]
 
 
+def test_changed_values_may_coincide(spark, documents):
+    items = [(1, "a bag holds 3 red and 4 blue balls and one is drawn"), (2, "add 2 and 2 more to the pile and count it")]
+    rows = [(1, "a bag holds 5 red and 5 blue balls and one is drawn"), (2, "add 3 and 5 more to the pile and count it")]
+    assert matches(spark, documents, rows, items) == [(1, 1, False), (2, 2, False)]
+
+
 def test_every_plain_item_is_found_wherever_it_stands(spark, documents):
     rng = random.Random(7)
     items = [(i, prose(rng, rng.randrange(12, 60)).capitalize() + ".") for i in range(40)]
