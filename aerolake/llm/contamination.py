@@ -32,7 +32,7 @@ OPENERS = (
 # A number, its unit, and a capitalised word, which counts alike wherever it stands in a sentence.
 NUMBER = r"(?<![\p{L}\p{N}])[$€£]?([0-9](?:[0-9.,]*[0-9])?)%?(?![\p{L}\p{N}])"
 UNIT = rf"(?i)(?<=[0-9]\x20)({'|'.join(UNITS)})(?!\p{{L}})"
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
+NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
 INSIDE = r"(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{Ll}+"
 SLOT = "^(numberslot|unitslot|nameslot)(.*)$"
 
