@@ -34,7 +34,7 @@ def test_base_phrases_equal_a_plain_search(documents, tables, spark):
         assert (r.n_words, r.n_base) == (n, len(places))
         assert (r.first_word, r.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
         labels = sorted({label for _, label in places})
-        assert r.base_labels == ",".join(labels) and set(labels) <= set(r.labels.split(",")) | {""}
+        assert r.base_labels == ",".join(labels) and set(labels) <= set(r.labels.split(","))
         assert 0 <= r.score <= 1
 
 
