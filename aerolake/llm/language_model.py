@@ -76,7 +76,7 @@ def _counted(hashed: DataFrame, keys: Callable) -> DataFrame:
     return hashed.mapInArrow(count, "key long, n long")
 
 
-def _write_shards(rows: DataFrame, folder: str, bits: int, columns: dict[str, str], summary: Callable, schema: str) -> DataFrame:
+def write_shards(rows: DataFrame, folder: str, bits: int, columns: dict[str, str], summary: Callable, schema: str) -> DataFrame:
     """Write ``key`` and ``columns`` as one sorted file per leading ``bits`` of
     the key, equal keys summed; returns ``summary(shard, path, keys, values)`` of each."""
 
@@ -101,8 +101,9 @@ def _write_shards(rows: DataFrame, folder: str, bits: int, columns: dict[str, st
                     out.write(part.tobytes())
             yield from summary(int(shards[a]), f"{folder}/{name}", keys[a:b], [v[a:b] for v in values])
 
-    shard = F.shiftrightunsigned("key", 64 - bits)
-    return rows.repartition(1 << bits, shard).select("key", *columns).mapInArrow(write, schema)
+    # One shard per task: a task sorts its rows in memory.
+    shard = F.shiftrightunsigned("key", 64 - bits).cast("int")
+    return rows.repartitionById(1 << bits, shard).select("key", *columns).mapInArrow(write, schema)
 
 
 def _rows(schema: list[tuple[str, pa.DataType]], *columns) -> pa.RecordBatch:
@@ -138,6 +139,8 @@ class Lookup:
     def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
         wanted, back = np.unique(keys, return_inverse=True)
         found = [np.zeros(len(wanted), t) for t in self.shards.types]
+        if not len(wanted):
+            return found
         shards = (wanted >> np.uint64(64 - self.shards.bits)).astype(np.int64)
         cuts = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1], [True]]))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -206,7 +209,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         yield _rows(listed, none, none, none, found.view(np.int64), *seen, np.bincount(right, minlength=len(found)), none)
 
     schema = "shard long, path string, n long, word long, one long, two long, more long, before long, times array<long>"
-    pairs = saved(_write_shards(_counted(hashed, _pairs), scratch_dir(spark, "pairs"), bits, {"n": "<u4"}, contexts, schema), "contexts")
+    pairs = saved(write_shards(_counted(hashed, _pairs), scratch_dir(spark, "pairs"), bits, {"n": "<u4"}, contexts, schema), "contexts")
     files = pairs.where("shard IS NOT NULL").select("shard", "path", "n", "times").collect()
     seen = pairs.where("word IS NOT NULL").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("one", "two", "more", "before")))
     counts = _counted(hashed, lambda tokens, ends: tokens).groupBy("key").agg(F.sum("n").alias("n"))
@@ -226,7 +229,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         ((F.col("before") - lost) / before + unknown).alias("alone"),
     )
     plain = listed[:3]
-    word_files = _write_shards(
+    word_files = write_shards(
         weighted, scratch_dir(spark, "words"), bits, {"n": "<u8", "backoff": "<f4", "alone": "<f8"},
         lambda shard, path, keys, _: [_rows(plain, [shard], [path], [len(keys)])], "shard long, path string, n long",
     ).collect()

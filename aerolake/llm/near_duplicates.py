@@ -31,6 +31,8 @@ from aerolake.operators.enrich import sized_broadcast
 from aerolake.operators.graph import connected_components
 
 CIRCLE = 1 << 21
+# Sets of a group that decide about its core.
+CORE_SAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -161,10 +163,10 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return _ordered(members.join(centre.select("bucket", (-F.col("top.id")).alias("other")), "bucket").where("doc_id != other"))
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """``bucket, doc_id, component, n`` of buckets whose sets lie in different components."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n")).where("a != b")
-    return members.select("bucket", "doc_id", "component").join(mixed.select("bucket", "n"), "bucket")
+def _mixed_sizes(members: DataFrame) -> DataFrame:
+    """``bucket`` and ``n``, its sets, of buckets whose sets lie in different components."""
+    sizes = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n"))
+    return sizes.where("a != b").select("bucket", "n")
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
@@ -178,51 +180,64 @@ def _cross_pairs(docs: DataFrame, members: DataFrame, components: DataFrame, how
     Buckets of at most ``all_up_to`` sets give all their pairs.  Larger ones
     that overlap form a group, and groups are divided without losing a link:
     each set is described by its differences from the group's core, the
-    shingles of more than half of its sets.  Two linked sets without a common
+    shingles of more than half of a sample of its sets.  Two linked sets without a common
     difference are both linked to the set nearest to the core.  All others
     meet again in a smaller group, that of a difference they share; as in a
     prefix filter, a few of each set's rarest differences are enough.
     """
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id")
-    mixed = saved(_mixed(labelled), "mixed-buckets")
+    mixed = saved(labelled.select("bucket", "doc_id", "component").join(_mixed_sizes(labelled), "bucket"), "mixed-buckets")
     pairs, large = [_all_pairs(mixed.where(F.col("n") <= all_up_to))], mixed.where(F.col("n") > all_up_to)
     if large.isEmpty():
         return pairs[0]
     hubs = large.groupBy("bucket").agg(F.min("doc_id").alias("dst"))
     ids = saved(large.select("doc_id", "component").distinct(), "grouped-ids")
     groups = connected_components(ids.select(F.col("doc_id").alias("node")), large.join(hubs, "bucket").select(F.col("doc_id").alias("src"), "dst"))
-    sets = saved(_full_sets(docs, ids.select("doc_id"), how), "grouped-sets")
-    large = ids.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket")), "doc_id")
+    sets = _full_sets(docs, ids.select("doc_id"), how).select("doc_id", F.size("shingles").alias("size"), F.col("shingles").alias("apart"))
+    large = ids.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket")), "doc_id").join(sets, "doc_id")
     while not large.isEmpty():
-        near, parts = _divided(large.select("bucket", "doc_id", "component").join(sets, "doc_id"), how)
-        parts = saved(_mixed(parts), "divided-groups")
+        described, near, parts = _divided(saved(large.select("bucket", "doc_id", "component", "size", "apart"), "groups"), how)
+        parts = saved(parts.join(_mixed_sizes(parts), "bucket"), "divided-groups")
         pairs += [near, _all_pairs(parts.where(F.col("n") <= all_up_to))]
-        large = parts.where(F.col("n") > all_up_to)
+        large = parts.where(F.col("n") > all_up_to).join(described.drop("component"), ["whole", "doc_id"])
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
-def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame]:
-    """Pairs with the set nearest to each group's core, and the smaller groups.
+def _cores(members: DataFrame) -> DataFrame:
+    """``bucket``, its ``core`` and the ``frequent`` differences from it.
 
-    With differences D, sets s and t are linked when ``excess(s) + excess(t)``
-    is at most ``2 * (100 + percent) * |D(s) & D(t)|``.
+    Both come from a sample of each group.  Any core gives the same links;
+    one close to most sets leaves few differences.
     """
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    seen = members.select("bucket", F.explode("shingles").alias("shingle")).groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("seen"))
-    common = saved(
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = members.select("bucket", "doc_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CORE_SAMPLE)
+    picked = saved(picked.join(members.select("bucket", "doc_id", "apart"), ["bucket", "doc_id"]), "group-samples")
+    sizes = picked.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    seen = picked.select("bucket", F.explode("apart").alias("shingle")).groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("seen"))
+    return saved(
         seen.join(sizes, "bucket").where("8 * seen > n").groupBy("bucket").agg(
             F.collect_list(F.when(F.expr("2 * seen > n"), F.col("shingle"))).alias("core"),
             F.collect_list(F.when(F.expr("8 * least(seen, n - seen) > n"), F.col("shingle"))).alias("frequent"),
         ), "group-cores"
     )
-    cores, _ = sized_broadcast(common, max_rows=0)
+
+
+def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets' differences from their group's core, pairs with the set nearest
+    to it, and the smaller groups.
+
+    ``members`` has a set's ``size`` and how it stands ``apart`` from the core
+    before, at first from nothing.  With differences D, sets s and t are linked
+    when ``excess(s) + excess(t)`` is at most ``2 * (100 + percent) * |D(s) & D(t)|``.
+    """
+    cores, _ = sized_broadcast(_cores(members), max_rows=0)
     none = F.array().cast("array<bigint>")
     core, frequent = F.coalesce("core", none), F.coalesce("frequent", none)
-    apart = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
+    apart = F.concat(F.array_except("apart", core), F.array_except(core, "apart"))
     described = saved(
         members.join(cores, "bucket", "left").withColumn("apart", apart).select(
-            "bucket", "doc_id", "component",
-            ((100 + how.percent) * F.size("apart") - (100 - how.percent) * F.size("shingles")).alias("excess"),
+            "bucket", "doc_id", "component", "size",
+            ((100 + how.percent) * F.size("apart") - (100 - how.percent) * F.col("size")).alias("excess"),
             F.concat(F.array_sort(F.array_except("apart", frequent)), F.array_sort(F.array_intersect("apart", frequent))).alias("apart"),
         ), "differences"
     )
@@ -231,8 +246,11 @@ def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame]:
     near = both.where("together <= 0 AND component != nearest.component").select("doc_id", F.col("nearest.doc_id").alias("other"))
     shared = F.greatest(F.lit(1), F.ceil(F.col("together") / (2 * (100 + how.percent)))).cast("int")
     prefix = F.slice("apart", 1, F.greatest(F.lit(0), F.size("apart") - shared + 1))
-    parts = both.select("bucket", "doc_id", "component", F.explode(prefix).alias("difference"))
-    return _ordered(near), parts.select(F.xxhash64("bucket", "difference").alias("bucket"), "doc_id", "component")
+    parts = both.select(F.col("bucket").alias("whole"), "doc_id", "component", F.explode(prefix).alias("difference"))
+    return (
+        described.select(F.col("bucket").alias("whole"), "doc_id", "component", "size", "apart"), _ordered(near),
+        parts.select(F.xxhash64("whole", "difference").alias("bucket"), "whole", "doc_id", "component"),
+    )
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

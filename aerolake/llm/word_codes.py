@@ -19,6 +19,8 @@ import numpy as np
 # lower block (U+2581) is how SentencePiece writes a space.
 GAP = re.compile("[\\s\u2581] ")
 WORD_START = re.compile("(?<=[^\\s\u2581])(?= )")
+# Longer words are rarely met again, and a text without spaces is one word.
+LONGEST_KEPT = 64
 
 
 class WordCodes:
@@ -48,7 +50,11 @@ class WordCodes:
         if new:
             code = np.dtype(self.dtype).char
             known.update((w, array(code, ids).tobytes()) for w, ids in zip(new, self.encode(new), strict=True))
-        return np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
+        ids = np.frombuffer(b"".join([known[w] for w in words]), self.dtype)
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
+        return ids
 
 
 def byte_pair_codes(path: str, dtype: type = np.uint32) -> WordCodes:
