@@ -16,18 +16,21 @@ from aerolake.functions.timeparse import parse_flight_time
 from aerolake.schemas import FLIGHT_FIELDS, PASSENGER_FIELDS, STATUS_COLUMNS
 
 
-def explode_passengers(events: DataFrame) -> DataFrame:
+def explode_passengers(events: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per passenger entry, with its 1-based ``passenger_pos``.
 
     Events without products still give their passengers; an absent, NULL or
     empty passenger list gives none.  Repeated lines give repeated rows.
+    Columns named in ``also`` are kept from the event.
     """
     return events.select(
+        *also,
         "file_name",
         "line_no",
         "event_ts",
         F.posexplode("passengers").alias("_pos", "_p"),
     ).select(
+        *also,
         "file_name",
         "line_no",
         (F.col("_pos") + 1).cast("int").alias("passenger_pos"),
@@ -36,7 +39,7 @@ def explode_passengers(events: DataFrame) -> DataFrame:
     )
 
 
-def product_flights(events: DataFrame) -> DataFrame:
+def product_flights(events: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per product: flight key and parsed departure and arrival.
 
     The key hashes the raw strings, so it is stable whether or not the times
@@ -44,12 +47,14 @@ def product_flights(events: DataFrame) -> DataFrame:
     """
     flight = F.col("_product").getField("flight")
     return events.select(
+        *also,
         "file_name",
         "line_no",
         "event_ts",
         F.size("passengers").alias("_passenger_count"),
         F.posexplode("products").alias("_pos", "_product"),
     ).select(
+        *also,
         "file_name",
         "line_no",
         (F.col("_pos") + 1).cast("int").alias("product_pos"),
@@ -67,7 +72,9 @@ def product_flights(events: DataFrame) -> DataFrame:
     )
 
 
-def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = ()) -> DataFrame:
+def explode_passenger_legs(
+    events: DataFrame, flight_fields: tuple[str, ...] = (), also: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per (product, passenger) pair of each event.
 
     Columns: ``file_name, line_no, product_pos, passenger_pos, uci,
@@ -77,6 +84,7 @@ def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = (
     """
     flight = F.col("_product").getField("flight")
     products = events.select(
+        *also,
         "file_name",
         "line_no",
         "event_ts",
@@ -84,6 +92,7 @@ def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = (
         F.posexplode("products").alias("_product_pos", "_product"),
     )
     return products.select(
+        *also,
         "file_name",
         "line_no",
         (F.col("_product_pos") + 1).cast("int").alias("product_pos"),
@@ -93,6 +102,7 @@ def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = (
         *[flight.getField(name).alias(name) for name in flight_fields],
         F.posexplode("_ucis").alias("_passenger_pos", "uci"),
     ).select(
+        *also,
         "file_name",
         "line_no",
         "product_pos",
@@ -105,9 +115,12 @@ def explode_passenger_legs(events: DataFrame, flight_fields: tuple[str, ...] = (
     )
 
 
-def staged_status_events(events: DataFrame) -> DataFrame:
-    """Distinct ``(uci, bookingStatus, flight_id, event_ts)`` of all passenger-legs."""
-    return explode_passenger_legs(events).select(*STATUS_COLUMNS).distinct()
+def staged_status_events(events: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct ``(uci, bookingStatus, flight_id, event_ts)`` of all passenger-legs.
+
+    With event columns ``per``, those of each of their values apart.
+    """
+    return explode_passenger_legs(events, also=per).select(*per, *STATUS_COLUMNS).distinct()
 
 
 def _newest_first(*tie_columns: str):
@@ -116,7 +129,7 @@ def _newest_first(*tie_columns: str):
     ]
 
 
-def staged_passengers(events: DataFrame) -> DataFrame:
+def staged_passengers(events: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per passenger id (NULL ids together): the entry of the newest event.
 
     Among entries with the same event time the greatest
@@ -124,26 +137,27 @@ def staged_passengers(events: DataFrame) -> DataFrame:
     descending with NULL last.  Ranking keeps only the top row per id on both
     sides of the shuffle, so a frequent passenger does not load one task.
     """
-    candidates = explode_passengers(events)
-    rank = Window.partitionBy("uci").orderBy(*_newest_first(*PASSENGER_FIELDS[1:]))
+    candidates = explode_passengers(events, per)
+    rank = Window.partitionBy(*per, "uci").orderBy(*_newest_first(*PASSENGER_FIELDS[1:]))
     return (
         candidates.withColumn("_rank", F.row_number().over(rank))
         .where("_rank = 1")
-        .select(*PASSENGER_FIELDS)
+        .select(*per, *PASSENGER_FIELDS)
     )
 
 
 STAGED_FLIGHT_COLUMNS = ["flight_id"] + FLIGHT_FIELDS
 
 
-def staged_flights(events: DataFrame) -> DataFrame:
+def staged_flights(events: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per flight key from products of events with at least one passenger.
 
     The product of the newest event wins; among equal event times the
     greatest remaining columns in output order, each descending, NULL last.
     """
-    products = product_flights(events).where(F.col("_passenger_count") > 0)
+    products = product_flights(events, per).where(F.col("_passenger_count") > 0)
     candidates = products.select(
+        *per,
         "flight_id",
         *[
             F.col(name) if name in ("departureDate", "arrivalDate") else F.col(f"_raw_{name}").alias(name)
@@ -151,9 +165,9 @@ def staged_flights(events: DataFrame) -> DataFrame:
         ],
         "event_ts",
     )
-    rank = Window.partitionBy("flight_id").orderBy(*_newest_first(*FLIGHT_FIELDS))
+    rank = Window.partitionBy(*per, "flight_id").orderBy(*_newest_first(*FLIGHT_FIELDS))
     return (
         candidates.withColumn("_rank", F.row_number().over(rank))
         .where("_rank = 1")
-        .select(*STAGED_FLIGHT_COLUMNS)
+        .select(*per, *STAGED_FLIGHT_COLUMNS)
     )

@@ -49,7 +49,8 @@ def merged_passenger_store(passenger_store: DataFrame, batch_passengers: DataFra
     return upsert(passenger_store.select(*PASSENGER_COLUMNS), batch_passengers, ["uci"])
 
 
-def _all_not_null(cols: list[str]) -> Column:
+def all_not_null(cols: list[str]) -> Column:
+    """Whether every one of ``cols`` has a value."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
@@ -69,9 +70,9 @@ def new_status_events(history: DataFrame, batch_events: DataFrame) -> DataFrame:
     """
     keys = list(STATUS_COLUMNS)
     batch = batch_events.select(*keys)
-    keyed = batch.where(_all_not_null(keys))
-    unkeyed = batch.where(~_all_not_null(keys))
-    stored = history.where(_all_not_null(keys))
+    keyed = batch.where(all_not_null(keys))
+    unkeyed = batch.where(~all_not_null(keys))
+    stored = history.where(all_not_null(keys))
     if "event_date" in history.columns:
         keyed = keyed.withColumn("event_date", F.to_date("event_ts"))
         # Semi-joining the history to the batch's days lets dynamic partition

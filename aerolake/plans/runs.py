@@ -14,8 +14,7 @@ it completes, so a restart skips finished steps:
 
 A missing or empty input skips the steps that depend on it; the reports
 still run over the unchanged stores.  Each delivery stages into a folder of
-its own, every store version records the delivery that wrote it, and the
-history batch is written once per delivery id.  So a step that is run again
+its own, and what it adds to a store is one batch under its id.  So a step that is run again
 after a stop, even with other deliveries in between, neither loads a row twice
 nor loses one.
 """
@@ -24,7 +23,6 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -45,6 +43,7 @@ from aerolake.plans.reports import (
 )
 from aerolake.sources.airports import airport_by_iata, airports_from_lines
 from aerolake.sources.bookings import classify_lines, events_of
+from aerolake.sources.keyed_store import KeyedStore
 from aerolake.sources.sinks import report_order, write_quarantine, write_report_csv, write_staging
 from aerolake.sources.warehouse import Warehouse
 
@@ -141,16 +140,12 @@ def extract(wh: Warehouse, d: Delivery) -> tuple[bool, int]:
         classified.unpersist()
 
 
-def _publish_load(wh: Warehouse, run_id: str, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
-    """Publish ``merge(stored)`` unless this delivery has published it before.
+def flight_store(wh: Warehouse) -> KeyedStore:
+    return KeyedStore(wh, FLIGHTS, "flight_id")
 
-    Also remembers the version it started from, for the incremental reports.
-    """
-    if wh.published_by(table, run_id):
-        return
-    versions = wh.versions(table)
-    wh.write_text(wh.path("runs", run_id, f"{table}.base"), str(versions[-1] if versions else 0))
-    wh.publish(table, merge(wh.read(table)), run_id)
+
+def passenger_store(wh: Warehouse) -> KeyedStore:
+    return KeyedStore(wh, PASSENGERS, "uci")
 
 
 def load_flights(wh: Warehouse, run_id: str) -> None:
@@ -159,22 +154,23 @@ def load_flights(wh: Warehouse, run_id: str) -> None:
     airports = wh.read(AIRPORTS)
     if airports is None:
         raise RuntimeError("no airports table; load the airport file first")
-    enriched = steps.enrich_with_airports_of(batch, airport_by_iata(airports))
-    _publish_load(wh, run_id, FLIGHTS, lambda stored: enriched if stored is None else steps.merged_flight_store(stored, enriched))
+    flight_store(wh).upsert(run_id, steps.enrich_with_airports_of(batch, airport_by_iata(airports)))
 
 
 def load_passengers(wh: Warehouse, run_id: str) -> None:
     """Upsert staged passengers into the passenger store."""
-    batch = wh.spark.read.parquet(staged(wh, run_id, STAGED_PASSENGERS))
-    _publish_load(wh, run_id, PASSENGERS, lambda stored: batch if stored is None else steps.merged_passenger_store(stored, batch))
+    passenger_store(wh).upsert(run_id, wh.spark.read.parquet(staged(wh, run_id, STAGED_PASSENGERS)))
 
 
 def load_history(wh: Warehouse, run_id: str) -> None:
     """Add this delivery's new status events as history batch ``run_id``.
 
     The anti join reads the history without this delivery's own batch, so a
-    rerun after a stopped write gives the same batch again.
+    rerun after a stopped write gives the same batch again.  A batch that was
+    merged by a compaction since is not added a second time.
     """
+    if wh.merged_into_history(run_id):
+        return
     batch = wh.spark.read.parquet(staged(wh, run_id, STAGED_EVENTS))
     stored = wh.read_history(exclude_batch=run_id)
     if stored is None:
@@ -186,8 +182,8 @@ def load_history(wh: Warehouse, run_id: str) -> None:
 
 def current_stores(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     history = wh.read_history()
-    flights = wh.read(FLIGHTS)
-    passengers = wh.read(PASSENGERS)
+    flights = flight_store(wh).read()
+    passengers = passenger_store(wh).read()
     if history is None or flights is None or passengers is None:
         raise RuntimeError("stores are missing; load a delivery first")
     return history.drop("event_date"), flights, passengers
@@ -196,18 +192,17 @@ def current_stores(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
 REPORT_STATE = "report_state"
 
 
-def _stores_signature(
-    flights_version: int, passengers_version: int, batches: list[str], options: LegOptions
-) -> str:
-    """What a saved report state was computed from: store versions and options."""
-    return json.dumps(
-        {
-            "flights": flights_version,
-            "passengers": passengers_version,
-            "history": sorted(batches),
-            "options": repr(options),
-        }
-    )
+def _stores_signature(wh: Warehouse, options: LegOptions, before: str | None = None) -> str:
+    """What a report state is computed from: the loads in each store and the options.
+
+    With ``before``, the stores as they were before that run.
+    """
+    return json.dumps({
+        "flights": flight_store(wh).signature(before),
+        "passengers": passenger_store(wh).signature(before),
+        "history": sorted(b for b in wh.loaded_into_history() if b != before),
+        "options": repr(options),
+    })
 
 
 def _saved_state(wh: Warehouse, signature: str) -> DataFrame | None:
@@ -233,18 +228,14 @@ def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[Data
     from aerolake.plans.reports import report_partials
 
     history, flights, passengers = current_stores(wh)
-    base_flights = wh.read_text(wh.path("runs", run_id, f"{FLIGHTS}.base"))
-    base_passengers = wh.read_text(wh.path("runs", run_id, f"{PASSENGERS}.base"))
-    old_batches = [b for b in wh.history_batches() if b != run_id]
-    saved = None
-    if base_flights is not None and base_passengers is not None and wh.has_history_batch(run_id):
-        saved = _saved_state(wh, _stores_signature(int(base_flights), int(base_passengers), old_batches, options))
+    loaded = wh.has_history_batch(run_id) and all(store(wh).pending(run_id) for store in (flight_store, passenger_store))
+    saved = _saved_state(wh, _stores_signature(wh, options, run_id)) if loaded else None
     if saved is None:
         return report_partials(confirmed_legs(history, flights, passengers, options), WEEKDAY_SEASON_KEYS), False
     old_stores = (
         wh.read_history(exclude_batch=run_id).drop("event_date"),
-        wh.spark.read.parquet(wh.path(FLIGHTS, f"v={base_flights}")),
-        wh.spark.read.parquet(wh.path(PASSENGERS, f"v={base_passengers}")),
+        flight_store(wh).read(before=run_id),
+        passenger_store(wh).read(before=run_id),
     )
     staged_flights = wh.spark.read.parquet(staged(wh, run_id, STAGED_FLIGHTS))
     staged_passengers = wh.spark.read.parquet(staged(wh, run_id, STAGED_PASSENGERS))
@@ -260,10 +251,7 @@ def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None)
     if run_id is not None:
         state, incremental = _report_state(wh, run_id, options)
         target = wh.publish(REPORT_STATE, state)
-        wh.write_text(
-            f"{target}/_STORES",
-            _stores_signature(wh.versions(FLIGHTS)[-1], wh.versions(PASSENGERS)[-1], wh.history_batches(), options),
-        )
+        wh.write_text(f"{target}/_STORES", _stores_signature(wh, options))
         state = wh.spark.read.parquet(target)
         weekly = finish(state, WEEKDAY_SEASON_KEYS)
         # Sums per weekday and season add up to those per country.
@@ -282,12 +270,27 @@ def delivered_files(delivery: Delivery) -> list[str]:
     return delivery.files or sorted({f for df in inputs if df is not None for f in df.inputFiles()})
 
 
+def archive_delivery(wh: Warehouse, delivery: Delivery) -> None:
+    """Move a delivery's files to a folder of its own, since names repeat from day to day.
+
+    The folder that the files' paths are relative to is noted first, so that a
+    resumed run, which finds only the files left, gives them the same paths.
+    """
+    files = delivered_files(delivery) if delivery.archive_dir else []
+    if not files:
+        return
+    note = wh.path("runs", delivery.run_id, "archive.root")
+    if wh.read_text(note) is None:
+        wh.write_text(note, posixpath.commonpath([posixpath.dirname(f) for f in files]))
+    archive(wh, files, f"{delivery.archive_dir.rstrip('/')}/{delivery.run_id}", wh.read_text(note))
+
+
 def archive(wh: Warehouse, files: list[str], archive_dir: str | None, root: str | None = None) -> int:
     """Move delivered files into the archive folder; returns how many moved.
 
     Files keep their path below ``root``, by default their common parent
-    folder, since names repeat from day to day.  A file that an earlier, stopped run has moved is left
-    alone; one that can't be moved fails the step.
+    folder.  A file that an earlier, stopped run has moved is left alone; one
+    that can't be moved fails the step.
     """
     if not archive_dir or not files:
         return 0
@@ -358,7 +361,7 @@ def run_delivery(
             wh.mark_step(delivery.run_id, step)
             run.append(step)
         elif step == "archive":
-            archive(wh, delivered_files(delivery) if delivery.archive_dir else [], delivery.archive_dir)
+            archive_delivery(wh, delivery)
             wh.mark_step(delivery.run_id, step)
             run.append(step)
         if stop_after == step:

@@ -3,8 +3,9 @@
 ::
 
     <root>/airports/v=<n>/                      replaced per airport load
-    <root>/flights/v=<n>/                       replaced per delivery (upsert)
-    <root>/passengers/v=<n>/                    replaced per delivery (upsert)
+    <root>/flights/v=<n>/                       base of the flight store
+    <root>/flights_changes/batch=<order>-<id>/  what each delivery changed in it
+    <root>/passengers/, passengers_changes/     likewise
     <root>/status_history/v=<n>/batch=<id>/event_date=<day>/   one batch per load
     <root>/staging/<delivery>/{passengers,flights,status_events}/
     <root>/quarantine/<delivery>/               rejected lines of a delivery
@@ -25,6 +26,7 @@ driver and touch metadata only.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +92,11 @@ class Warehouse:
         finally:
             stream.close()
 
+    def modified_at(self, path: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        fs, p = self._fs(path)
+        return fs.getFileStatus(p).getModificationTime() / 1000
+
     def delete(self, path: str) -> None:
         """Remove a folder this job wrote itself earlier in the same run."""
         fs, p = self._fs(path)
@@ -124,23 +131,18 @@ class Warehouse:
         path = self.current(name)
         return self.spark.read.parquet(path) if path else None
 
-    def published_by(self, name: str, run_id: str) -> int | None:
-        """The complete version of table ``name`` that ``run_id`` wrote, if any."""
-        return next((v for v in self.versions(name) if self.read_text(self.path(name, f"v={v}.run")) == run_id), None)
-
-    def publish(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
+    def publish(self, name: str, df: DataFrame, note: str | None = None) -> str:
         """Write ``df`` as the next version of table ``name`` and return its path.
 
         Any incomplete folder at that version (a write that was stopped) is
-        replaced by Spark's overwrite of that same folder.  ``run_id`` is noted
-        beside the version before it is written, so that a version that is
-        complete also tells whose it is.
+        replaced by Spark's overwrite of that same folder.  ``note`` is written
+        beside the version first, so that a complete version also has its note.
         """
         existing = [int(m.group(1)) for c in self.children(self.path(name)) if (m := _VERSION.match(c))]
         target = self.path(name, f"v={max(existing, default=0) + 1}")
         if existing and max(existing) not in self.versions(name):
             target = self.path(name, f"v={max(existing)}")
-        self.write_text(f"{target}.run", run_id or "")
+        self.write_text(f"{target}.run", note or "")
         df.write.mode("overwrite").parquet(target)
         return target
 
@@ -191,6 +193,21 @@ class Warehouse:
     def has_history_batch(self, batch_id: str) -> bool:
         return batch_id in self.history_batches()
 
+    def merged_into_history(self, batch_id: str) -> bool:
+        """Whether a compaction merged ``batch_id`` into another batch."""
+        return batch_id in self._merged()[1]
+
+    def _merged(self) -> tuple[str | None, list[str]]:
+        """The batch that the current version began with, and the batches merged into it."""
+        version = self.history_version()
+        note = self.read_text(self.path(self.HISTORY, f"v={version}.merged")) if version else None
+        return tuple(json.loads(note)) if note else (None, [])
+
+    def loaded_into_history(self) -> list[str]:
+        """Ids of all batches in the history, merged ones included."""
+        first, merged = self._merged()
+        return sorted({b for b in self.history_batches() if b != first} | set(merged))
+
     def read_history(self, exclude_batch: str | None = None) -> DataFrame | None:
         """All complete batches of the current history (with ``event_date``), or None."""
         version = self.history_version()
@@ -231,7 +248,7 @@ class Warehouse:
         return target
 
     def replace_history(self, rows: DataFrame, batch_id: str) -> str:
-        """Publish ``rows`` as a new history version holding one batch.
+        """Publish ``rows``, read from all batches, as a new history version holding one batch.
 
         The current version stays readable until the new copy is complete;
         only then does the new version's marker make it current.
@@ -239,6 +256,7 @@ class Warehouse:
         existing = [int(m.group(1)) for c in self.children(self.path(self.HISTORY)) if (m := _VERSION.match(c))]
         version = max(existing, default=0) + 1
         target = self.path(self.HISTORY, f"v={version}", f"batch={batch_id}")
+        self.write_text(self.path(self.HISTORY, f"v={version}.merged"), json.dumps([batch_id, self.loaded_into_history()]))
         self._write_history_batch(target, rows)
         self.touch(self.path(self.HISTORY, f"v={version}", SUCCESS))
         return target
