@@ -110,7 +110,7 @@ def test_counts_and_quarantine(spark, golden):
     assert passengers.count() == 6
     assert flights.count() == 7
     assert history.count() == 14
-    assert (root / "archive" / "bookings-0001.json").exists()
+    assert (root / "archive" / "golden" / "bookings-0001.json").exists()
 
 
 def test_weekday_season_report_csv(golden):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.plans.maintenance import compact_history
 from aerolake.plans.reports import demographics_report, weekday_season_report
 from aerolake.plans.runs import (
     Delivery,
@@ -16,6 +17,7 @@ from aerolake.plans.runs import (
     run_delivery,
     seed_warehouse,
 )
+from aerolake.sources.airports import read_airport_lines
 from aerolake.sources.bookings import read_booking_files
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
@@ -92,3 +94,34 @@ def test_files_read_by_a_delivery_are_archived_by_default(spark, tmp_path):
     (tmp_path / "in" / "a.json").write_text("{}\n")
     lines = read_booking_files(spark, str(tmp_path / "in"))
     assert [f.rsplit("/", 1)[1] for f in delivered_files(Delivery("d", lines))] == ["a.json"]
+
+
+def test_deliveries_with_equal_file_names_archive_apart(spark, odd, tmp_path):
+    t, root = Tables(spark, odd), str(tmp_path / "warehouse")
+    seed_warehouse(spark, root, t.flights, t.passengers, t.history)
+    for day in ("one", "two"):
+        # Made-up deliveries: the same names every day.
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / "airports.dat").write_text('1,"A","B","C","AAA","AAAA",1,2,3,1,"E","Europe/Paris","airport","x"\n')
+        (tmp_path / "in" / "bookings.json").write_text("{}\n")
+        files = [str(tmp_path / "in" / name) for name in ("airports.dat", "bookings.json")]
+        lines = read_booking_files(spark, files[1])
+        run_delivery(spark, root, Delivery(day, lines, read_airport_lines(spark, files[0]), files, str(tmp_path / "archive")))
+    assert sorted(str(p.relative_to(tmp_path / "archive")) for p in (tmp_path / "archive").rglob("*.*") if p.is_file() and not p.name.startswith(".")) == [
+        "one/airports.dat", "one/bookings.json", "two/airports.dat", "two/bookings.json"
+    ]
+
+
+def test_batch_merged_by_a_compaction_is_not_added_again(spark, odd, tmp_path):
+    t, root = Tables(spark, odd), str(tmp_path)
+    wh = seed_warehouse(spark, root, t.flights, t.passengers, t.history, t.airport_lines)
+    delivery = Delivery("day", t.booking_lines)
+    run_delivery(spark, root, delivery, stop_after="load_passengers")
+    # The history is written, but the run stops before it records the step.
+    load_history(wh, "day")
+    compact_history(wh)
+    before = rows_of(wh.read_history())
+    run_delivery(spark, root, delivery, stop_after="load_history")
+    compact_history(wh)
+    load_history(wh, "day")
+    assert_same(rows_of(wh.read_history()), before)

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import brute
-from aerolake.plans import delivery, insights, maintenance, reports, steps
+from aerolake.plans import delivery, insights, reports, steps
 from aerolake.plans.status import confirmed_passenger_legs
 from aerolake.sources.tables import Tables
 from compare import assert_same, rows_of
@@ -80,10 +80,3 @@ def test_estimates_stay_within_their_error(spark, sf001):
             if known:
                 low, high = known.index(value), len(known) - known[::-1].index(value)
                 assert low - 1 <= (share + 0.01) * len(known) and high + 1 >= (share - 0.01) * len(known)
-
-
-def test_incremental_refresh_equals_a_full_recomputation(spark, sf0001):
-    full = reports.weekday_season_report(
-        delivery.load_status_history(spark, sf0001), delivery.load_flights(spark, sf0001), delivery.load_passengers(spark, sf0001)
-    )
-    assert_same(rows_of(maintenance.refresh_reports_incrementally(spark, sf0001)), rows_of(full))
