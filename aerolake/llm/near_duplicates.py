@@ -242,9 +242,14 @@ def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame, Da
         ), "differences"
     )
     nearest, _ = sized_broadcast(described.groupBy("bucket").agg(F.min(F.struct("excess", "doc_id", "component")).alias("nearest")))
-    both = described.join(nearest, "bucket").withColumn("together", F.col("excess") + F.col("nearest.excess"))
-    near = both.where("together <= 0 AND component != nearest.component").select("doc_id", F.col("nearest.doc_id").alias("other"))
-    shared = F.greatest(F.lit(1), F.ceil(F.col("together") / (2 * (100 + how.percent)))).cast("int")
+    both = described.join(nearest, "bucket")
+    elsewhere = both.where("component != nearest.component")
+    near = elsewhere.where("excess + nearest.excess <= 0").select("doc_id", F.col("nearest.doc_id").alias("other"))
+    # Only links to other components are missing, so a set's bound is the least excess outside its own.
+    # Most sets of a large component lie near the core and share little with the few outside it.
+    second, _ = sized_broadcast(elsewhere.groupBy("bucket").agg(F.min("excess").alias("second")))
+    both = both.join(second, "bucket").withColumn("rival", F.when(F.expr("component = nearest.component"), F.col("second")).otherwise(F.col("nearest.excess")))
+    shared = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("rival")) / (2 * (100 + how.percent)))).cast("int")
     prefix = F.slice("apart", 1, F.greatest(F.lit(0), F.size("apart") - shared + 1))
     parts = both.select(F.col("bucket").alias("whole"), "doc_id", "component", F.explode(prefix).alias("difference"))
     return (
