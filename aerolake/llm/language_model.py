@@ -6,8 +6,9 @@ hashes with their counts, cut into shards by the leading bits of the hash.
 Workers map the shards into memory and look tokens up by binary search, so a
 task holds only the pages it touches, however large the model is.
 
-A pair joins the upper halves of its words' 64-bit hashes; two words share a
-half with a chance of one in four billion and then share their contexts.
+A pair's key is a hash of both full word hashes.  How many different words
+follow or precede a word needs no list of them: every occurrence of a pair seen
+n times adds one n-th, so each different pair adds one.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from aerolake.session import planned_size, scratch_dir
 
 # Stands for the end of a document, and for what precedes its first word.
 END = np.uint64(0x5D8C1A2B3E4F6071)
-# An odd factor spreads pairs evenly over the shards and can be undone.
-SPREAD = 0x9E3779B97F4A7C15
-HALF = np.uint64(32)
-BUFFER = 4_000_000
+# Odd factors that mix the words of a pair (Steele et al., SplitMix64).
+MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+BUFFER = 2_000_000
+FOLLOWERS = ["one", "two", "more", "before"]
 SHARD_BYTES = 16 << 20
 
 
@@ -48,32 +49,60 @@ def _tokens(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.A
             first = last
 
 
-def _pairs(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The spread pair of each token with the one before it."""
-    halves = tokens >> HALF
-    before = np.concatenate([[END >> HALF], halves[:-1]])
-    return ((before << HALF) | halves) * np.uint64(SPREAD)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """The key of each token with the one before it."""
+    mixed = np.concatenate([[END], tokens[:-1]]) * MIX[0]
+    mixed = ((mixed ^ (mixed >> np.uint64(32))) + tokens) * MIX[1]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX[2]
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-def _counted(hashed: DataFrame, keys: Callable) -> DataFrame:
-    """``key`` and ``n``, summed over long stretches of each task's input."""
+def _summed(hashed: DataFrame, count: Callable, schema: str) -> DataFrame:
+    """What ``count(tokens)`` gives for long stretches of each task's input.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def emit(parts: list[np.ndarray]) -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+    ``count`` is made anew in every task by calling it without tokens."""
 
-        parts, size = [], 0
-        for _, tokens, ends in _tokens(batches, BUFFER):
-            parts.append(keys(tokens, ends))
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, parts, size = count(), [], 0
+        for _, tokens, _ in _tokens(batches, BUFFER):
+            parts.append(tokens)
             size += len(tokens)
             if size >= BUFFER:
-                yield emit(parts)
+                yield counted(np.concatenate(parts))
                 parts, size = [], 0
         if parts:
-            yield emit(parts)
+            yield counted(np.concatenate(parts))
 
-    return hashed.mapInArrow(count, "key long, n long")
+    return hashed.mapInArrow(stretches, schema)
+
+
+def _count_pairs() -> Callable[[np.ndarray], pa.RecordBatch]:
+    def counted(tokens: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(_pairs(tokens), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+    return counted
+
+
+def _count_words(pairs: Shards) -> Callable[[], Callable[[np.ndarray], pa.RecordBatch]]:
+    """Per word: occurrences, followers seen once, twice and more often, and
+    different words before it, the last four as sums of shares."""
+
+    def start() -> Callable[[np.ndarray], pa.RecordBatch]:
+        times_of = Lookup(pairs)
+
+        def counted(tokens: np.ndarray) -> pa.RecordBatch:
+            found, at = np.unique(tokens, return_inverse=True)
+            (times,) = times_of(_pairs(tokens))
+            # The last token is an end, which also precedes the first one.
+            share, before = 1.0 / times, np.roll(at, 1)
+            total = lambda places, weights=None: np.bincount(places, weights, minlength=len(found))
+            columns = [total(at).astype(np.int64), *(total(before, share * m) for m in (times == 1, times == 2, times > 2)), total(at, share)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (found.view(np.int64), *columns)], ["key", "n", *FOLLOWERS])
+
+        return counted
+
+    return start
 
 
 def write_shards(rows: DataFrame, folder: str, bits: int, columns: dict[str, str], summary: Callable, schema: str) -> DataFrame:
@@ -193,27 +222,21 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     # Rows that come from no file have no planned size; 256 shards suit them.
     size = planned_size(docs)
     bits = max(1, int(np.ceil(np.log2(max(2, size / SHARD_BYTES))))) if size < 1 << 60 else 8
-    listed = [("shard", pa.int64()), ("path", pa.string()), ("n", pa.int64()), ("word", pa.int64()),
-              ("one", pa.int64()), ("two", pa.int64()), ("more", pa.int64()), ("before", pa.int64()), ("times", pa.list_(pa.int64()))]
-
-    def contexts(shard: int, path: str, keys: np.ndarray, values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Per word: followers seen once, twice and more often, and distinct words before it."""
-        (n,), pair = values, keys * np.uint64(pow(SPREAD, -1, 1 << 64))
-        both = np.concatenate([pair >> HALF, pair & np.uint64(0xFFFFFFFF)])
-        found, at = np.unique(both, return_inverse=True)
-        left, right = at[: len(n)], at[len(n) :]
-        seen = [np.bincount(left[m], minlength=len(found)) for m in (n == 1, n == 2, n > 2)]
-        times = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        yield _rows(listed, [shard], [path], [len(n)], [None], [0], [0], [0], [0], [times])
-        none = pa.nulls(len(found))
-        yield _rows(listed, none, none, none, found.view(np.int64), *seen, np.bincount(right, minlength=len(found)), none)
-
-    schema = "shard long, path string, n long, word long, one long, two long, more long, before long, times array<long>"
-    pairs = saved(write_shards(_counted(hashed, _pairs), scratch_dir(spark, "pairs"), bits, {"n": "<u4"}, contexts, schema), "contexts")
-    files = pairs.where("shard IS NOT NULL").select("shard", "path", "n", "times").collect()
-    seen = pairs.where("word IS NOT NULL").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("one", "two", "more", "before")))
-    counts = _counted(hashed, lambda tokens, ends: tokens).groupBy("key").agg(F.sum("n").alias("n"))
-    table = saved(counts.join(seen, F.shiftrightunsigned("key", 32) == F.col("word")), "words")
+    listed = [("shard", pa.int64()), ("path", pa.string()), ("n", pa.int64())]
+    counted = [*listed, ("times", pa.list_(pa.int64()))]
+
+    def pair_file(shard: int, path: str, keys: np.ndarray, values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield _rows(counted, [shard], [path], [len(keys)], [[int((values[0] == k).sum()) for k in (1, 2, 3, 4)]])
+
+    files = write_shards(
+        _summed(hashed, _count_pairs, "key long, n long"), scratch_dir(spark, "pairs"), bits, {"n": "<u4"}, pair_file,
+        "shard long, path string, n long, times array<long>",
+    ).collect()
+    pairs = Shards(bits, {f.shard: (f.path, f.n) for f in files}, ("<u4",))
+    words_seen = _summed(hashed, _count_words(pairs), "key long, n long, one double, two double, more double, before double")
+    table = saved(
+        words_seen.groupBy("key").agg(F.sum("n").alias("n"), *(F.round(F.sum(c)).cast("long").alias(c) for c in FOLLOWERS)), "words"
+    )
     total = table.agg(
         F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("vocabulary"), F.sum("before").alias("before"),
         *(F.count_if(F.col("before") == k).alias(f"n{k}") for k in (1, 2, 3, 4)), F.count_if(F.col("before") > 2).alias("more"),
@@ -228,13 +251,12 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         "key", "n", ((upper[0] * F.col("one") + upper[1] * F.col("two") + upper[2] * F.col("more")) / F.col("n")).alias("backoff"),
         ((F.col("before") - lost) / before + unknown).alias("alone"),
     )
-    plain = listed[:3]
     word_files = write_shards(
         weighted, scratch_dir(spark, "words"), bits, {"n": "<u8", "backoff": "<f4", "alone": "<f8"},
-        lambda shard, path, keys, _: [_rows(plain, [shard], [path], [len(keys)])], "shard long, path string, n long",
+        lambda shard, path, keys, _: [_rows(listed, [shard], [path], [len(keys)])], "shard long, path string, n long",
     ).collect()
-    shards = lambda rows, *types: Shards(bits, {r.shard: (r.path, r.n) for r in rows}, types)
-    return LanguageModel(shards(word_files, "<u8", "<f4", "<f8"), shards(files, "<u4"), tuple(upper), total.tokens or 0, vocabulary, unknown)
+    single = Shards(bits, {f.shard: (f.path, f.n) for f in word_files}, ("<u8", "<f4", "<f8"))
+    return LanguageModel(single, pairs, tuple(upper), total.tokens or 0, vocabulary, unknown)
 
 
 def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -248,9 +270,9 @@ def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, pairs_of, loss = Lookup(model.words), Lookup(model.pairs), np.array([0.0, *model.discount])
-        for ids, tokens, ends in _tokens(batches, BUFFER // 8):
+        for ids, tokens, ends in _tokens(batches, BUFFER // 4):
             count, backoff, alone = words_of(tokens)
-            (together,) = pairs_of(_pairs(tokens, ends))
+            (together,) = pairs_of(_pairs(tokens))
             (start,), (start_backoff,), _ = words_of(np.array([END]))
             before = np.concatenate([[start], count[:-1]]).astype(float)
             spare = np.where(before > 0, np.concatenate([[start_backoff], backoff[:-1]]), 1.0)

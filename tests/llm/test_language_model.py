@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from aerolake.llm import language_model
@@ -67,3 +68,11 @@ def test_no_training_text(documents):
     model = language_model.fit_language_model(documents([]))
     got = language_model.scores(documents([(None, "a b"), (1, None), (1, None)]), model).collect()
     assert sorted(r.n_tokens for r in got) == [1, 1, 3] and all(r.score <= 0 for r in got)
+
+
+def test_words_that_share_half_a_hash_stay_apart():
+    low, high = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000)
+    a = np.uint64(0x0123456789ABCDEF)
+    alike = [a, a ^ np.uint64(1), (a & high) | np.uint64(7), (a & low) | (np.uint64(7) << np.uint64(32))]
+    keys = {int(language_model._pairs(np.array([x, y]))[1]) for x in alike for y in alike}
+    assert len(keys) == len(alike) ** 2
