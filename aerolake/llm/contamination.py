@@ -5,11 +5,17 @@ placeholders, case and punctuation go.  Windows of template words meet in a
 hash join.  Where a document covers enough of an item's windows, the values
 in the placeholders decide: a question asked again with other numbers
 replaces each value by one other value throughout, chance matches do not.
+
+A template that is little but placeholders fits any table of numbers, so such
+items are matched by their literal words, and items shorter than a window by
+whole sentences and lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +41,9 @@ UNIT = rf"(?i)(?<=[0-9]\x20)({'|'.join(UNITS)})(?!\p{{L}})"
 NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
 INSIDE = r"(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{Ll}+"
 SLOT = "^(numberslot|unitslot|nameslot)(.*)$"
+# Literal words that a template window needs to tell one text from another.
+TELLING = 2
+SENTENCE_GAP = r"(?<=[.!?])\s+|\n+"
 
 
 @dataclass(frozen=True)
@@ -55,17 +64,34 @@ def template(text: Column, values: bool = False) -> Column:
     return words(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\s]+", ""))
 
 
-def _windows(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """``key``, ``place`` and ``hash`` of every window of template words."""
+def literal(text: Column) -> Column:
+    """The words of a text without case and punctuation."""
+    return words(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", ""))
+
+
+def _windows(rows: DataFrame, key: str, size: int, reading: Callable[[Column], Column]) -> DataFrame:
+    """``key``, ``place`` and ``hash`` of every window of the words that ``reading`` gives."""
     following = ", ".join(f"get(__h, i + {k})" for k in range(1, size))
     return (
-        rows.select(key, F.transform(template(F.col("text")), lambda w: F.xxhash64(w)).alias("__h"))
+        rows.select(key, F.transform(reading(F.col("text")), lambda w: F.xxhash64(w)).alias("__h"))
         .select(key, F.posexplode(F.expr(
             f"slice(transform(__h, (x, i) -> xxhash64(x, {following})), 1, greatest(size(__h) - {size - 1}, 0))"
         )).alias("place", "hash"))
     )
 
 
+def _telling_windows(items: DataFrame, size: int) -> DataFrame:
+    """Template windows of the items with enough literal words, and whether
+    these are at least half of the item's windows (``templated``)."""
+    slots = items.select("item_id", F.posexplode(template(F.col("text"))).alias("at", "word")).where(F.col("word").rlike(SLOT))
+    within = slots.select("item_id", F.explode(F.sequence(F.col("at") - (size - 1), F.col("at"))).alias("place"))
+    filled = within.groupBy("item_id", "place").agg(F.count(F.lit(1)).alias("filled"))
+    windows = _windows(items, "item_id", size, template).join(filled, ["item_id", "place"], "left")
+    tells = F.coalesce("filled", F.lit(0)) <= size - TELLING
+    share = windows.groupBy("item_id").agg((2 * F.count_if(tells) >= F.count(F.lit(1))).alias("templated"))
+    return windows.where(tells).join(share, "item_id").select("item_id", "place", "hash", "templated")
+
+
 def _slots(rows: DataFrame, key: str) -> DataFrame:
     """``key``, ``place``, ``kind`` and ``value`` of every placeholder."""
     word = rows.select(key, F.posexplode(template(F.col("text"), values=True)).alias("place", "word")).where(F.col("word").rlike(SLOT))
@@ -77,31 +103,63 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
+def _held(keyed: DataFrame, item_windows: DataFrame, how: Matching, reading: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents that hold enough of an item's windows, repeated ones as often
+    as the item has them; the documents' hits, and each item's different windows."""
+    different = saved(
+        item_windows.groupBy("item_id", "hash").agg(F.min("place").alias("item_place"), F.count(F.lit(1)).alias("times")), "benchmark-windows"
+    )
+    sizes = different.groupBy("item_id").agg(F.sum("times").alias("places"), F.count(F.lit(1)).alias("windows"))
+    known, _ = sized_broadcast(different.select("hash").distinct())
+    hits = saved(_windows(keyed, "row", how.window, reading).join(known, "hash", "left_semi").distinct(), "benchmark-hits")
+    covered = (
+        hits.groupBy("row", "hash").agg(F.count(F.lit(1)).alias("found")).join(different, "hash")
+        .groupBy("row", "item_id").agg(F.sum(F.least("found", "times")).alias("found"))
+    )
+    held = (
+        covered.join(sizes, "item_id").where(F.col("found") >= how.share * F.col("places"))
+        .select("row", "item_id", "windows", (F.col("found") / F.col("places")).alias("share"))
+    )
+    return saved(held, "benchmark-held"), hits, different
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, how: Matching = Matching()) -> DataFrame:
     """``row, doc_id, item_id, share, same_values`` for every document and item it holds.
 
     ``benchmark`` has ``item_id`` and ``text``.  Items shorter than one window
-    and texts that are NULL match nothing; items given twice count once.
+    are found where they are a whole sentence, line or text.  Items of a single
+    word and texts that are NULL match nothing; items given twice count once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    item_windows = saved(_windows(items, "item_id", how.window), "benchmark-windows")
-    sizes = item_windows.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    known, _ = sized_broadcast(item_windows.withColumnRenamed("place", "item_place"))
     keyed = _keyed(docs.select("doc_id", "text"))
-    hits = saved(_windows(keyed, "row", how.window).join(known, "hash").drop_duplicates(["row", "place", "item_id", "item_place"]), "benchmark-hits")
-    covered = hits.groupBy("row", "item_id").agg(F.count_distinct("hash").alias("found"))
-    held = saved(
-        covered.join(sizes, "item_id").where(F.col("found") >= how.share * F.col("windows"))
-        .select("row", "item_id", "windows", (F.col("found") / F.col("windows")).alias("share")), "benchmark-held"
-    )
+    telling = saved(_telling_windows(items, how.window), "benchmark-templates")
+    held, hits, different = _held(keyed, telling.where("templated").drop("templated"), how, template)
     rows, _ = sized_broadcast(held.select("row").distinct())
     texts = saved(keyed.join(rows, "row", "left_semi"), "benchmark-documents")
-    values = _consistency(hits, held, items, texts)
-    return (
+    values = _consistency(hits.join(different, "hash"), held, items, texts)
+    found = [
         held.join(values, ["row", "item_id"], "left").where(F.coalesce("consistent", F.lit(True)))
-        .join(texts.select("row", "doc_id").distinct(), "row")
-        .select("row", "doc_id", "item_id", "share", F.coalesce("same_values", F.lit(True)).alias("same_values"))
-    )
+        .select("row", "item_id", "share", F.coalesce("same_values", F.lit(True)).alias("same_values"))
+    ]
+    others = saved(items.join(telling.where("templated"), "item_id", "left_anti").withColumn("size", F.size(literal(F.col("text")))), "benchmark-literal")
+    plain, short = others.where(F.col("size") >= how.window), others.where(F.col("size").between(2, how.window - 1))
+    if not plain.isEmpty():
+        found.append(_held(keyed, _windows(plain, "item_id", how.window, literal), how, literal)[0].select("row", "item_id", "share", F.lit(True)))
+    if not short.isEmpty():
+        found.append(_whole_sentences(keyed, short).select("row", "item_id", F.lit(1.0), F.lit(True)))
+    matched = saved(reduce(DataFrame.union, found), "benchmark-matches")
+    if len(found) > 1:
+        rows, _ = sized_broadcast(matched.select("row").distinct())
+        texts = keyed.join(rows, "row", "left_semi")
+    return matched.join(texts.select("row", "doc_id").distinct(), "row").select("row", "doc_id", "item_id", "share", "same_values")
+
+
+def _whole_sentences(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """``row`` and ``item_id`` where an item is a sentence, a line or all of a text."""
+    joined = F.concat_ws(" ", literal(F.col("text")))
+    known, _ = sized_broadcast(items.select("item_id", joined.alias("words")))
+    parts = F.concat(F.split("text", SENTENCE_GAP), F.split("text", r"\n+"), F.array("text"))
+    return keyed.select("row", F.explode(parts).alias("text")).select("row", joined.alias("words")).join(known, "words").select("row", "item_id").distinct()
 
 
 def _consistency(hits: DataFrame, held: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:

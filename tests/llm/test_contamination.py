@@ -1,6 +1,7 @@
 """Benchmark items planted in documents, with and without changed values (all made up for the test)."""
 
 import random
+from collections import Counter
 
 from aerolake.llm import contamination
 
@@ -65,3 +66,42 @@ def test_filter_drops_only_documents_with_items(spark, documents):
     kept = contamination.drop_contaminated(docs, spark.createDataFrame([(1, QUESTION)], "item_id long, text string"))
     assert kept.columns == docs.columns and sorted(r.item_id for r in kept.collect()) == ["b", "b", "c", "d"]
     assert contamination.drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == 6
+
+
+def windows(words, size=5):
+    return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+
+
+def holds(text, item):
+    """The same decision from plain lists of windows, for texts of lower-case words and numbers."""
+    masked = lambda t: ["#" if w.isdigit() else w for w in t.split()]
+    asked, telling = windows(masked(item)), lambda w: w.count("#") <= 3
+    if 2 * sum(map(telling, asked)) >= len(asked):
+        asked, given = [w for w in asked if telling(w)], windows(masked(text))
+    else:
+        asked, given = windows(item.split()), windows(text.split())
+    return (Counter(asked) & Counter(given)).total() >= 0.8 * len(asked)
+
+
+def test_equals_plain_windows_number_tables_included(spark, documents):
+    rng = random.Random(9)
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    items = [(i, prose(rng, rng.randrange(8, 30))) for i in range(10)]
+    items += [(10 + i, numbers(rng.randrange(5, 60))) for i in range(10)]
+    items += [(20, "2 4 8 16 32 64 128 256"), (21, "0 " * 40), (22, f"{prose(rng, 1)} {numbers(12)}")]
+    rows = []
+    for i in range(300):
+        words = items[i % 23][1].split()
+        part = words[: max(1, round(len(words) * rng.uniform(0.6, 1.1)))]
+        rows.append((i, f"{prose(rng, 20)} {' '.join(part)} {numbers(30)} {prose(rng, 5)}"))
+    rows += [(900, numbers(4000)), (901, "0 " * 4000), (902, "0 " * 30), (903, "1 2 3 4 5")]
+    expected = sorted((i, j) for i, text in rows for j, item in items if holds(text, item))
+    got = matches(spark, documents, rows, items)
+    assert [(i, j) for i, j, _ in got] == expected and len(expected) > 100
+
+
+def test_short_items_are_whole_sentences(spark, documents):
+    items = [(1, "What is DNA?"), (2, "Paris"), (3, "2 + 2 = ?"), (4, "")]
+    rows = [(1, "A page. What is DNA? It is long."), (2, "He asked what is dna made of."), (3, "Paris"), (4, "first line\nwhat is DNA\nlast"),
+            (5, "2 + 2 = ?"), (6, "3 + 3 = ?"), (7, None), (8, "")]
+    assert matches(spark, documents, rows, items) == [(1, 1, True), (4, 1, True), (5, 3, True)]
