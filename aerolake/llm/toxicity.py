@@ -4,8 +4,10 @@ Every token carries the log-odds of toxic against clean documents, shrunk by
 a Dirichlet prior; tokens without evidence carry a small negative score.  One
 linear scan finds all maximal segments (Ruzzo and Tompa, 1999), so an insult
 inside pages of harmless prose stands out.  Longer texts reach higher maxima
-by chance, as extreme-value theory describes; calibration subtracts what the
-text's length explains and turns the rest into a probability.
+by chance: the best segment of a clean text follows an extreme-value
+distribution (Karlin and Altschul, 1990), fitted to the clean labelled texts.
+Passages that chance explains are not listed, and how unlikely the best one
+is decides about the text.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -31,13 +33,16 @@ RESULT = "score double, passages array<struct<start: int, end: int, score: doubl
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Token log-odds and the calibration of a text's best segment."""
+    """Token log-odds, the distribution of segments in clean texts and the
+    logistic curve from a text's evidence to its score."""
 
     odds: dict[str, float]
     step: float  # what a token without evidence takes from a segment
-    per_score: float
-    per_log_length: float
-    offset: float
+    least: float  # no segment scores less
+    rate: float  # segments per token of clean text
+    decay: float  # how fast they get rarer with their score
+    slope: float = 1.0
+    offset: float = 0.0
 
     def weight(self, token: str) -> float:
         for unit in (token, *(token[:n] + "~" for n in STEM_LENGTHS)):
@@ -45,9 +50,14 @@ class ToxicityModel:
                 return self.odds[unit]
         return -self.step
 
-    def probability(self, best: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        z = self.per_score * best - self.per_log_length * np.log1p(tokens) + self.offset
-        return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+    def evidence(self, score: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Minus the log of the chance that a clean text of this length holds
+        a segment of this score; 0 without a segment."""
+        expected = self.rate * np.maximum(tokens, 1) * np.exp(-self.decay * np.maximum(score - self.least, 0))
+        return np.where(score > 0, -np.log(-np.expm1(-np.maximum(expected, 1e-300))), 0.0)
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -50, 50)))
 
 
 def maximal_segments(scored: list[tuple[int, float]], step: float) -> list[tuple[int, int, float]]:
@@ -56,24 +66,26 @@ def maximal_segments(scored: list[tuple[int, float]], step: float) -> list[tuple
     ``scored`` lists the tokens of positive score with their positions, in
     order; every token between them scores ``-step``.
     """
-    # Each entry: start, end, sum before it, sum including it.
-    found: list[tuple[int, int, float, float]] = []
+    # Each entry: start, end, sum before it, sum including it, and the nearest
+    # earlier entry with a smaller sum before it, which keeps the search linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, 0
     for at, score in scored:
         total -= step * (at - before)
         start, left = at, total
         total += score
         before = at + 1
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((start, at + 1, left, total))
+                found.append((start, at + 1, left, total, j))
                 break
-            start, left = found[j][0], found[j][2]
+            start, _, left, _, smaller = found[j]
             del found[j:]
-    return [(start, end, right - left) for start, end, left, right in found]
+            j = smaller
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def scan(text: str | None, model: ToxicityModel, first_letters: frozenset[str]) -> tuple[list[tuple[int, int, float]], int]:
@@ -84,9 +96,14 @@ def scan(text: str | None, model: ToxicityModel, first_letters: frozenset[str])
     return maximal_segments(scored, model.step), len(tokens)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
+def _listed(segments: list[tuple[int, int, float]], significant: np.ndarray) -> list[dict]:
+    return [{"start": a, "end": b, "score": s} for (a, b, s), keep in zip(segments, significant, strict=True) if keep]
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel, chance: float = 0.05, text: str = "text", name: str = "toxicity") -> DataFrame:
     """Add a struct of ``score`` (0 to 1) and ``passages`` (token positions,
-    end exclusive, all maximal segments).  NULL counts as an empty text."""
+    end exclusive): the maximal segments that a clean text of the same length
+    holds with a probability of at most ``chance``.  NULL counts as an empty text."""
     letters = frozenset(unit.rstrip("~")[:4] for unit in model.odds)
 
     @F.pandas_udf(RESULT)
@@ -94,10 +111,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", nam
         for batch in texts:
             found = [scan(t, model, letters) for t in batch]
             best = np.array([max((s[2] for s in segments), default=0.0) for segments, _ in found])
-            scores = model.probability(best, np.array([n for _, n in found], dtype=float))
+            least = -np.log(chance)
             yield pd.DataFrame({
-                "score": scores,
-                "passages": [[{"start": a, "end": b, "score": s} for a, b, s in segments] for segments, _ in found],
+                "score": model.probability(model.evidence(best, np.array([n for _, n in found], dtype=float))),
+                "passages": [_listed(segments, model.evidence(np.array([s[2] for s in segments]), np.array(n)) >= least) for segments, n in found],
             })
 
     return docs.withColumn(name, judge(F.col(text)))
@@ -150,7 +167,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, max_labelled)
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel({}, step, 0.0, 0.0, -50.0)
+        return ToxicityModel({}, step, 0.0, 0.0, 1.0, 0.0, -50.0)
     toxic, clean = float(sizes[1]), float(sizes[0])
     counts = saved(
         sample.mapInPandas(_count_units, "unit string, toxic int, n long").groupBy("unit")
@@ -164,34 +181,37 @@ def fit_toxicity(
     part = lambda n, size: F.when(n > 0, n * F.log(n * every / ((a + b) * size))).otherwise(0)
     evidence = part(a, toxic) + part(b, clean)
     listed = counts.where((a > 0) & (odds >= min_odds) & (evidence > math.log(max(counts.count(), 2)))).select("unit", odds.alias("odds"))
-    model = ToxicityModel({r.unit: r.odds for r in listed.collect()}, step, 1.0, 0.0, 0.0)
-    scored = with_toxicity(sample, model).select(
-        "toxic", F.coalesce(F.array_max("toxicity.passages.score"), F.lit(0.0)).alias("best"),
-        F.size(F.split("text", r"\W+")).alias("tokens"),
-    ).toPandas()
-    return _calibrated(model, scored)
+    # Before the fit every segment counts as significant.
+    model = ToxicityModel({r.unit: r.odds for r in listed.collect()}, step, min_odds, 0.0, 1.0)
+    best = F.coalesce(F.array_max("toxicity.passages.score"), F.lit(0.0))
+    scored = saved(
+        with_toxicity(sample, model).select(
+            "toxic", best.alias("best"), F.size(F.split("text", r"\W+")).alias("tokens"), F.col("toxicity.passages.score").alias("segments")
+        ), "toxicity-segments",
+    )
+    chance = scored.where("toxic = 0").agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.size("segments")).alias("n"),
+        F.sum(F.aggregate("segments", F.lit(0.0), lambda total, s: total + s - min_odds)).alias("excess"),
+    ).first()
+    # One more segment of typical excess keeps both rates known where clean texts hold none.
+    model = replace(model, rate=(chance.n + 1) / chance.tokens, decay=(chance.n + 1) / (chance.excess + 1))
+    return _calibrated(model, scored.select("toxic", "best", "tokens").toPandas())
 
 
 def _calibrated(model: ToxicityModel, scored: pd.DataFrame) -> ToxicityModel:
-    """Logistic fit of the class to the best segment and the log of the length,
-    both classes weighing the same.  The length may only lower a score."""
+    """Logistic fit of the class to the evidence, both classes weighing the same."""
     y = scored["toxic"].to_numpy(float)
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())) * len(y)
-    x = np.column_stack([scored["best"], -np.log1p(scored["tokens"].astype(float)), np.ones(len(y))])
-    for use in ([0, 1, 2], [0, 2]):
-        part, beta = x[:, use], np.zeros(len(use))
-        ridge = np.diag([1.0] * (len(use) - 1) + [0.01])
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(part @ beta, -30, 30)))
-            hessian = (part * (weight * p * (1 - p))[:, None]).T @ part + ridge
-            move = np.linalg.solve(hessian, part.T @ (weight * (y - p)) - ridge @ beta)
-            beta = beta + move
-            if np.abs(move).max() < 1e-8:
-                break
-        if len(use) == 2 or beta[1] >= 0:
+    x = np.column_stack([model.evidence(scored["best"].to_numpy(), scored["tokens"].to_numpy(float)), np.ones(len(y))])
+    beta, ridge = np.zeros(2), np.diag([1.0, 0.01])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        hessian = (x.T * (weight * p * (1 - p))) @ x + ridge
+        move = np.linalg.solve(hessian, x.T @ (weight * (y - p)) - ridge @ beta)
+        beta = beta + move
+        if np.abs(move).max() < 1e-8:
             break
-    per_length = float(beta[1]) if len(use) == 3 else 0.0
-    return ToxicityModel(model.odds, model.step, float(beta[0]), per_length, float(beta[-1]))
+    return replace(model, slope=float(beta[0]), offset=float(beta[1]))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Segment search against brute force, and held-out accuracy on made-up insults."""
 
 import random
+import time
 
 from aerolake.llm import toxicity
 
@@ -30,6 +31,22 @@ def test_segments_equal_recursive_definition():
         assert got == plain_segments(weights)
 
 
+def test_scan_stays_linear():
+    # Scattered tokens give one segment each; a search through all earlier ones would take minutes.
+    scored = [(40 * i, 1.0) for i in range(300_000)]
+    started = time.process_time()
+    assert len(toxicity.maximal_segments(scored, 1.0)) == len(scored)
+    assert time.process_time() - started < 10
+
+
+def test_passages_that_chance_explains_are_not_listed(spark, documents):
+    # One clean token in a hundred opens a segment of typical excess 1; the words are made up.
+    model = toxicity.ToxicityModel({"mild": 3.5, "zorgle": 15.0}, 0.05, 3.0, 0.01, 1.0)
+    rows = [(1, "word " * 500 + "mild " + "word " * 500 + "zorgle"), (2, "mild"), (3, None)]
+    got = {r.doc_id: [(p.start, p.end) for p in r.toxicity.passages] for r in toxicity.with_toxicity(documents(rows), model).collect()}
+    assert got == {1: [(1001, 1002)], 2: [(0, 1)], 3: []}
+
+
 def test_finds_held_out_insults(spark, documents, tables):
     # Made-up words stand for insults; "grumf..." is inflected, so held-out forms are new.
     rng = random.Random(4)
