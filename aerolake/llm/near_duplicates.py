@@ -16,7 +16,7 @@ their group, which finds every link between them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerolake.llm.text import ascii_lower, saved, words
+from aerolake.llm.text import ascii_lower, saved, words, workspace
 from aerolake.operators.enrich import sized_broadcast
 from aerolake.operators.graph import connected_components
 
+Keep = Callable[[DataFrame, str], DataFrame]
+
 CIRCLE = 1 << 21
 # Sets of a group that decide about its core.
-CORE_SAMPLE = 64
+CORE_SAMPLE = 128
 
 
 @dataclass(frozen=True)
@@ -133,14 +135,15 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: Linking) -> DataFrame:
 def confirmed(docs: DataFrame, pairs: DataFrame, how: Linking) -> DataFrame:
     """The ``pairs`` (``src``, ``dst``) whose full sets are similar enough."""
     ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = saved(_full_sets(docs, ids, how), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("src_set", "dst_set"))
-    return (
-        pairs.join(side("src"), "src").join(side("dst"), "dst")
-        .where(100 * shared >= how.percent * (F.size("src_set") + F.size("dst_set") - shared))
-        .select("src", "dst").distinct()
-    )
+    with workspace(docs.sparkSession, "confirmation") as keep:
+        sets = keep(_full_sets(docs, ids, how), "shingle-sets")
+        return saved(
+            pairs.join(side("src"), "src").join(side("dst"), "dst")
+            .where(100 * shared >= how.percent * (F.size("src_set") + F.size("dst_set") - shared))
+            .select("src", "dst").distinct(), "links"
+        )
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -185,44 +188,51 @@ def _cross_pairs(docs: DataFrame, members: DataFrame, components: DataFrame, how
     meet again in a smaller group, that of a difference they share; as in a
     prefix filter, a few of each set's rarest differences are enough.
     """
+    with workspace(docs.sparkSession, "division") as keep:
+        return saved(_divided_pairs(docs, members, components, how, all_up_to, keep), "cross-pairs")
+
+
+def _divided_pairs(docs: DataFrame, members: DataFrame, components: DataFrame, how: Linking, all_up_to: int, keep: Keep) -> DataFrame:
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id")
-    mixed = saved(labelled.select("bucket", "doc_id", "component").join(_mixed_sizes(labelled), "bucket"), "mixed-buckets")
+    mixed = keep(labelled.select("bucket", "doc_id", "component").join(_mixed_sizes(labelled), "bucket"), "mixed-buckets")
     pairs, large = [_all_pairs(mixed.where(F.col("n") <= all_up_to))], mixed.where(F.col("n") > all_up_to)
     if large.isEmpty():
         return pairs[0]
     hubs = large.groupBy("bucket").agg(F.min("doc_id").alias("dst"))
-    ids = saved(large.select("doc_id", "component").distinct(), "grouped-ids")
+    ids = keep(large.select("doc_id", "component").distinct(), "grouped-ids")
     groups = connected_components(ids.select(F.col("doc_id").alias("node")), large.join(hubs, "bucket").select(F.col("doc_id").alias("src"), "dst"))
     sets = _full_sets(docs, ids.select("doc_id"), how).select("doc_id", F.size("shingles").alias("size"), F.col("shingles").alias("apart"))
     large = ids.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket")), "doc_id").join(sets, "doc_id")
     while not large.isEmpty():
-        described, near, parts = _divided(saved(large.select("bucket", "doc_id", "component", "size", "apart"), "groups"), how)
-        parts = saved(parts.join(_mixed_sizes(parts), "bucket"), "divided-groups")
+        described, near, parts = _divided(keep(large.select("bucket", "doc_id", "component", "size", "apart"), "groups"), how, keep)
+        parts = keep(parts.join(_mixed_sizes(parts), "bucket"), "divided-groups")
         pairs += [near, _all_pairs(parts.where(F.col("n") <= all_up_to))]
         large = parts.where(F.col("n") > all_up_to).join(described.drop("component"), ["whole", "doc_id"])
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
-def _cores(members: DataFrame) -> DataFrame:
-    """``bucket``, its ``core`` and the ``frequent`` differences from it.
+def _cores(members: DataFrame, keep: Keep) -> DataFrame:
+    """``bucket``, its ``core`` and the ``frequent`` differences from it, rarer ones first.
 
     Both come from a sample of each group.  Any core gives the same links;
     one close to most sets leaves few differences.
     """
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = members.select("bucket", "doc_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CORE_SAMPLE)
-    picked = saved(picked.join(members.select("bucket", "doc_id", "apart"), ["bucket", "doc_id"]), "group-samples")
+    picked = keep(picked.join(members.select("bucket", "doc_id", "apart"), ["bucket", "doc_id"]), "group-samples")
     sizes = picked.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     seen = picked.select("bucket", F.explode("apart").alias("shingle")).groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("seen"))
-    return saved(
-        seen.join(sizes, "bucket").where("8 * seen > n").groupBy("bucket").agg(
+    return keep(
+        seen.join(sizes, "bucket").where("32 * seen > n").groupBy("bucket").agg(
             F.collect_list(F.when(F.expr("2 * seen > n"), F.col("shingle"))).alias("core"),
-            F.collect_list(F.when(F.expr("8 * least(seen, n - seen) > n"), F.col("shingle"))).alias("frequent"),
+            F.array_sort(F.collect_list(F.when(
+                F.expr("32 * least(seen, n - seen) > n"), F.struct(F.expr("least(seen, n - seen)").alias("times"), "shingle")
+            ))).getField("shingle").alias("frequent"),
         ), "group-cores"
     )
 
 
-def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _divided(members: DataFrame, how: Linking, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sets' differences from their group's core, pairs with the set nearest
     to it, and the smaller groups.
 
@@ -230,15 +240,15 @@ def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame, Da
     before, at first from nothing.  With differences D, sets s and t are linked
     when ``excess(s) + excess(t)`` is at most ``2 * (100 + percent) * |D(s) & D(t)|``.
     """
-    cores, _ = sized_broadcast(_cores(members), max_rows=0)
+    cores, _ = sized_broadcast(_cores(members, keep), max_rows=0)
     none = F.array().cast("array<bigint>")
     core, frequent = F.coalesce("core", none), F.coalesce("frequent", none)
     apart = F.concat(F.array_except("apart", core), F.array_except(core, "apart"))
-    described = saved(
+    described = keep(
         members.join(cores, "bucket", "left").withColumn("apart", apart).select(
             "bucket", "doc_id", "component", "size",
             ((100 + how.percent) * F.size("apart") - (100 - how.percent) * F.col("size")).alias("excess"),
-            F.concat(F.array_sort(F.array_except("apart", frequent)), F.array_sort(F.array_intersect("apart", frequent))).alias("apart"),
+            F.concat(F.array_sort(F.array_except("apart", frequent)), F.array_intersect(frequent, "apart")).alias("apart"),
         ), "differences"
     )
     nearest, _ = sized_broadcast(described.groupBy("bucket").agg(F.min(F.struct("excess", "doc_id", "component")).alias("nearest")))
@@ -249,6 +259,9 @@ def _divided(members: DataFrame, how: Linking) -> tuple[DataFrame, DataFrame, Da
     # Most sets of a large component lie near the core and share little with the few outside it.
     second, _ = sized_broadcast(elsewhere.groupBy("bucket").agg(F.min("excess").alias("second")))
     both = both.join(second, "bucket").withColumn("rival", F.when(F.expr("component = nearest.component"), F.col("second")).otherwise(F.col("nearest.excess")))
+    # A partner shares no more differences than it has, so one of a set far from the core lies far from it, too.
+    far = F.col("excess") - F.ceil(F.lit(200 * (100 - how.percent) / how.percent) * F.col("size"))
+    both = both.withColumn("rival", F.greatest("rival", far))
     shared = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("rival")) / (2 * (100 + how.percent)))).cast("int")
     prefix = F.slice("apart", 1, F.greatest(F.lit(0), F.size("apart") - shared + 1))
     parts = both.select(F.col("bucket").alias("whole"), "doc_id", "component", F.explode(prefix).alias("difference"))
@@ -276,9 +289,9 @@ def near_duplicate_groups(docs: DataFrame, how: Linking = Linking()) -> DataFram
     )
     members = _buckets(sets)
     nodes = members.select(F.col("doc_id").alias("node")).distinct()
-    links = saved(confirmed(docs, _central_pairs(members), how), "links")
+    links = confirmed(docs, _central_pairs(members), how)
     components = saved(connected_components(nodes, links), "components")
-    more = saved(confirmed(docs, saved(_cross_pairs(docs, members, components, how), "cross-pairs"), how), "links")
+    more = confirmed(docs, _cross_pairs(docs, members, components, how), how)
     if not more.isEmpty():
         components = connected_components(nodes, links.unionByName(more))
     groups = sets.join(components, F.col("first_id") == F.col("node"), "left").select(

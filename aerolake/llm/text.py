@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +37,25 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Like ``saved``, for tables that nobody reads after the ``with`` block.
+
+    They lie in a new folder of the shared scratch space, which the block
+    removes at its end: large intermediate tables don't add up on disk.
+    """
+    root = scratch_dir(spark, purpose)
+    names = iter(range(1 << 30))
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}-{next(names)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
