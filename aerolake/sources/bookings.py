@@ -43,6 +43,9 @@ REJECT_REASONS = (BLANK, NOT_JSON, WRONG_TYPE)
 
 LINE_COLUMNS = ["file_name", "line_no", "received_at", "value"]
 
+# Line counts of at most this many file splits are broadcast (about 60 MB).
+MAX_BROADCAST_SPLITS = 200_000
+
 # JSON white space around the single object of a line.
 _ONE_OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
@@ -183,13 +186,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Rejected lines of already classified lines (see :func:`rejected_lines`)."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not valid events, with ``reason``; valid lines give no row."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "value", "reason")
-    )
+    return rejects_of(classify_lines(lines))
 
 
 def events_of(classified: DataFrame) -> DataFrame:
@@ -227,13 +231,27 @@ def read_booking_files(spark: SparkSession, path: str) -> DataFrame:
     return read_text_lines(spark, path)
 
 
+def _few_splits(raw: DataFrame) -> bool:
+    """Whether the files behind ``raw`` are read in few enough splits to broadcast their counts.
+
+    A file gives one split, and one more per full scan partition; a delivery
+    that would leave cores idle is cut into up to one more per core.  A frame
+    that doesn't name its files, such as a micro-batch, has no known bound.
+    """
+    spark = raw.sparkSession
+    files = len(raw._jdf.inputFiles())
+    more = planned_size(raw) // max_partition_bytes(spark) + spark.sparkContext.defaultParallelism
+    return 0 < files and files + more <= MAX_BROADCAST_SPLITS
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Give text rows their 1-based line number within each file.
 
     ``raw`` has ``file_name, split_start, row_id, received_at, value``, where
     ``row_id`` comes from ``monotonically_increasing_id`` on the scan (dense and
     ordered within a scan partition).  Only per-split counts are aggregated and
-    joined back, so no file is ever collected into one task.
+    joined back, so no file is ever collected into one task.  Counts of few
+    splits are broadcast, which leaves the text where it was read.
     """
     splits = raw.groupBy("file_name", "split_start").agg(
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("split_lines")
@@ -244,6 +262,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = splits.withColumn(
         "lines_before", F.coalesce(F.sum("split_lines").over(earlier), F.lit(0))
     )
+    if _few_splits(raw):
+        splits = F.broadcast(splits)
     return raw.join(splits, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_row_id") + F.col("lines_before") + 1)

@@ -9,7 +9,9 @@ as the batch reader.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +72,20 @@ def batch_lines(batch: DataFrame, inbox_uri: str) -> DataFrame:
     return number_lines(raw)
 
 
+def files_read(spark: SparkSession, inbox: str, checkpoint: str, after: int = -1) -> dict[str, int]:
+    """The files a stream has read, by path relative to ``inbox``, and the batch of its source that listed each.
+
+    They come from the log that Spark's file source keeps in the checkpoint,
+    so files without a line are among them.  Only batches later than ``after`` count.
+    """
+    log = spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0")
+    root = qualified(spark, inbox) + "/"
+    return {
+        re.sub(_URI_HEAD, "", unquote(r.path)).removeprefix(root): r.batchId
+        for r in log.where(F.col("batchId") > after).collect()
+    }
+
+
 def run_available(
     spark: SparkSession,
     inbox: str,

@@ -52,10 +52,22 @@ def test_latest_status_survives_a_stopped_write(spark, sf0001, tmp_path, waves):
 
 
 def test_ingest_archives_every_file_it_read(spark, tmp_path, waves):
-    _, parts = waves
-    inbox, root, archive = tmp_path / "inbox", str(tmp_path / "warehouse"), tmp_path / "archive"
-    for wave in parts:
-        deliver(inbox, wave)
-        jobs.ingest_new_files(spark, str(inbox), root, str(tmp_path / "checkpoint"), str(archive), files_per_batch=2)
-        assert not [p for p in inbox.rglob("*") if p.is_file()]
-    assert len([p for p in archive.rglob("*") if p.is_file() and not p.name.endswith(".crc")]) == 12
+    lines, parts = waves
+    inbox, root, archive = tmp_path / "in box", str(tmp_path / "warehouse"), tmp_path / "archive"
+    inbox.mkdir()
+
+    def ingest(archive_dir):
+        jobs.ingest_new_files(spark, str(inbox), root, str(tmp_path / "checkpoint"), archive_dir, files_per_batch=2)
+
+    ingest(str(archive))  # nothing has arrived
+    for i, wave in enumerate(parts):
+        # A file without a line has nothing to stage, but was read like the others.
+        deliver(inbox, {**wave, f"empty {i}.json": []})
+        if i == 0:
+            ingest(None)  # stopped before its files were archived
+        else:
+            ingest(str(archive))
+            assert not [p for p in inbox.rglob("*") if p.is_file()]
+    assert len([p for p in archive.rglob("*") if p.is_file() and not p.name.endswith(".crc")]) == 15
+    expected = staged_status_events(valid_events(lines))
+    assert_same(rows_of(jobs.ingested_status_events(spark, root)), rows_of(expected))
