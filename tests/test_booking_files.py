@@ -2,6 +2,7 @@
 
 import pytest
 
+from aerolake.operators.normalize import explode_passenger_legs
 from aerolake.sources import bookings
 from test_plans import formatted
 
@@ -43,3 +44,10 @@ def test_counts_of_too_many_splits_are_joined_by_shuffle(spark, folder, monkeypa
     df = bookings.read_booking_files(spark, path)
     assert numbered(df) == lines
     assert "BroadcastHashJoin" not in formatted(df)
+
+
+def test_lines_are_checked_once(spark):
+    lines = spark.createDataFrame([("f", 1, None, "{}")], "file_name string, line_no long, received_at timestamp, value string")
+    legs = explode_passenger_legs(bookings.valid_events(lines), ("originAirport",))
+    plan = legs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('"(timestamp|') == 1
