@@ -37,7 +37,6 @@ from aerolake.plans.reports import (
     COUNTRY_KEYS,
     WEEKDAY_SEASON_KEYS,
     combine_partials,
-    demographics_report,
     finish,
     weekday_season_report,
 )
@@ -216,7 +215,7 @@ def _saved_state(wh: Warehouse, signature: str) -> DataFrame | None:
     return wh.spark.read.parquet(path)
 
 
-def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[DataFrame, bool]:
+def _report_state(wh: Warehouse, run_id: str | None, options: LegOptions) -> tuple[DataFrame, bool]:
     """Per-group sums for the weekday-and-season report over the current stores.
 
     When the state saved by the previous delivery was computed from exactly
@@ -228,7 +227,7 @@ def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[Data
     from aerolake.plans.reports import report_partials
 
     history, flights, passengers = current_stores(wh)
-    loaded = wh.has_history_batch(run_id) and all(store(wh).pending(run_id) for store in (flight_store, passenger_store))
+    loaded = run_id is not None and wh.has_history_batch(run_id) and all(store(wh).pending(run_id) for store in (flight_store, passenger_store))
     saved = _saved_state(wh, _stores_signature(wh, options, run_id)) if loaded else None
     if saved is None:
         return report_partials(confirmed_legs(history, flights, passengers, options), WEEKDAY_SEASON_KEYS), False
@@ -245,20 +244,20 @@ def _report_state(wh: Warehouse, run_id: str, options: LegOptions) -> tuple[Data
 
 
 def write_reports(wh: Warehouse, options: LegOptions, run_id: str | None = None) -> bool:
-    """Write both reports; returns True when the state was refreshed incrementally."""
-    history, flights, passengers = current_stores(wh)
-    incremental = False
-    if run_id is not None:
-        state, incremental = _report_state(wh, run_id, options)
-        target = wh.publish(REPORT_STATE, state)
-        wh.write_text(f"{target}/_STORES", _stores_signature(wh, options))
+    """Write both reports; returns True when the state was refreshed incrementally.
+
+    Both come from one state, which is kept while the stores stay as they are.
+    """
+    signature = _stores_signature(wh, options)
+    state, incremental = _saved_state(wh, signature), False
+    if state is None:
+        fresh, incremental = _report_state(wh, run_id, options)
+        target = wh.publish(REPORT_STATE, fresh)
+        wh.write_text(f"{target}/_STORES", signature)
         state = wh.spark.read.parquet(target)
-        weekly = finish(state, WEEKDAY_SEASON_KEYS)
-        # Sums per weekday and season add up to those per country.
-        countries = finish(state.groupBy(*COUNTRY_KEYS).agg(*combine_partials()), COUNTRY_KEYS)
-    else:
-        weekly = weekday_season_report(history, flights, passengers, options)
-        countries = demographics_report(history, flights, passengers, options)
+    weekly = finish(state, WEEKDAY_SEASON_KEYS)
+    # Sums per weekday and season add up to those per country.
+    countries = finish(state.groupBy(*COUNTRY_KEYS).agg(*combine_partials()), COUNTRY_KEYS)
     write_report_csv(weekly, wh.path("reports", "country_weekday_season"), report_order(WEEKDAY_SEASON_KEYS))
     write_report_csv(countries, wh.path("reports", "country_demographics"), report_order(COUNTRY_KEYS))
     return incremental

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerolake.plans.maintenance import compact_history
 from aerolake.plans.reports import demographics_report, weekday_season_report
 from aerolake.plans.runs import (
+    REPORT_STATE,
     Delivery,
     archive,
     current_stores,
@@ -125,3 +126,12 @@ def test_batch_merged_by_a_compaction_is_not_added_again(spark, odd, tmp_path):
     compact_history(wh)
     load_history(wh, "day")
     assert_same(rows_of(wh.read_history()), before)
+
+
+def test_reports_are_computed_once_while_the_stores_stay(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    wh = seed_warehouse(spark, scratch, t.flights, t.passengers, t.history)
+    for run_id in ("nothing", "nothing again"):
+        assert run_delivery(spark, scratch, Delivery(run_id, None)).steps_run[-1] == "archive" and wh.versions(REPORT_STATE) == [1]
+    written = spark.read.option("header", "true").schema(weekday_season_report(t.history, t.flights, t.passengers).schema)
+    assert_same(rows_of(written.csv(wh.path("reports", "country_weekday_season"))), rows_of(weekday_season_report(t.history, t.flights, t.passengers)))
