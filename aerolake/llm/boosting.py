@@ -26,15 +26,21 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
 
 
-def fit_boosted_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32) -> BoostedTrees:
-    """Second-order boosting of the logistic loss over quantile thresholds."""
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, bins))) for column in x.T]
-    splits, share = 2**depth - 1, np.clip(y.mean(), 1e-4, 1 - 1e-4)
+def fit_boosted_trees(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32
+) -> BoostedTrees:
+    """Second-order boosting of the logistic loss over quantile thresholds.
+
+    A row counts as often as its weight says.
+    """
+    weights = np.ones(len(y)) if weights is None else weights
+    cuts = [v if len(v := np.unique(column)) <= bins else np.unique(np.quantile(column, np.linspace(0, 1, bins))) for column in x.T]
+    splits, share = 2**depth - 1, np.clip(np.average(y, weights=weights), 1e-4, 1 - 1e-4)
     base = float(np.log(share / (1 - share)))
     total, grown = np.full(len(y), base), []
     for _ in range(trees):
         p = 1 / (1 + np.exp(-total))
-        gradient, hessian = y - p, p * (1 - p)
+        gradient, hessian = weights * (y - p), weights * p * (1 - p)
         features, thresholds, leaves = np.zeros(splits, int), np.full(splits, np.inf), np.zeros(splits + 1)
         node = np.zeros(len(y), int)
         for at in range(splits):

@@ -3,16 +3,19 @@
 Generators propose spans generously.  Four kinds have checks that settle
 them (e-mail and IP addresses, payment cards, international phone numbers).
 For every other token with digits, and every value assigned to a name such as
-``password``, gradient-boosted trees judge format and context.  They learn from tokens that say what they are: values assigned to
-such names and access keys are private, the numbers, versions
-and codes of ordinary prose are not.  A threshold calibrated on held-back
-tokens decides what else to redact.
+``password``, gradient-boosted trees judge format and context.  They learn
+from tokens that say what they are: values assigned to such names and access
+keys are private, the numbers, versions and codes of ordinary prose are not.
+A threshold calibrated on held-back tokens decides what else to redact.
+Features have few levels, so Spark counts equal tokens of all documents, and
+the trees learn from these counts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.boosting import BoostedTrees, fit_boosted_trees
-from aerolake.llm.text import saved
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,8 +43,6 @@ SECRET_NAME = re.compile(rf"(?i){SECRET}\s*[\"']?$")
 SECRET_VALUE = re.compile(rf"(?i){SECRET}\s*[\"']?([A-Za-z0-9_+/.-]+)")
 ANY_VALUE = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_+/.-]+)")
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
-# Texts without a match hold no token that says it is private.
-MAY_LABEL = rf"(?i){SECRET}|AKIA[0-9A-Z]{{16}}"
 SPANS = "array<struct<kind: string, start: int, stop: int>>"
 
 Span = tuple[str, int, int]
@@ -100,19 +100,25 @@ def _candidates(text: str, assigned: re.Pattern) -> list[tuple[int, int]]:
     return sorted({*spans, *(m.span(1) for m in assigned.finditer(text))})
 
 
-def _features(text: str, start: int, stop: int) -> list[float]:
-    """Format of a span and what stands around it."""
+def _level(share: float) -> int:
+    """None, up to a quarter, a half, three quarters, nearly all or all."""
+    return math.ceil(4 * share) + (share == 1)
+
+
+def _features(text: str, start: int, stop: int) -> tuple[int, ...]:
+    """Format of a span and what stands around it, in a few levels each."""
     value = text[start:stop]
     n, counts = len(value), Counter(value)
     digits, upper, lower = (sum(map(t, value)) for t in (str.isdecimal, str.isupper, str.islower))
-    return [
-        n, digits / n, upper / n, lower / n, sum(c in "abcdefABCDEF" for c in value) / max(1, upper + lower),
-        -sum(k / n * math.log2(k / n) for k in counts.values()),
-        sum(a.isdecimal() != b.isdecimal() for a, b in zip(value, value[1:])) / n,
-        value.count("."), value.count("-"),
-        float(text[start - 1 : start] in ("=", ":", '"', "'") if start else False),
-        float(text[stop : stop + 1] in ('"', "'") if stop < len(text) else False),
-    ]
+    return (
+        min(12, round(2 * math.log2(n))), _level(digits / n), _level(upper / n), _level(lower / n),
+        _level(sum(c in "abcdefABCDEF" for c in value) / max(1, upper + lower)),
+        round(-sum(k / n * math.log2(k / n) for k in counts.values())),
+        _level(sum(a.isdecimal() != b.isdecimal() for a, b in zip(value, value[1:])) / n),
+        min(4, value.count(".")), min(4, value.count("-")),
+        int(start > 0 and text[start - 1] in "=:\"'"),
+        int(text[stop : stop + 1] in ('"', "'")),
+    )
 
 
 @dataclass(frozen=True)
@@ -144,60 +150,48 @@ def find_private(text: str | None, model: PrivateDataModel) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _labelled_tokens(texts: DataFrame, private: bool) -> DataFrame:
-    """Features of the private or of the ordinary tokens of ``texts``.
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """How many tokens of all texts share their ``features`` and are ``private`` or not.
 
     Values of other names are among the ordinary ones, so that the trees also
-    learn which words without digits are none.
+    learn which words without digits are none.  A quarter of the texts is ``held_back``.
     """
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            found = Counter()
+            for text in batch["text"]:
+                held_back = zlib.crc32(text.encode()) % 4 == 3
                 for a, b in _free_candidates(text, checked_spans(text), ANY_VALUE):
-                    if private == bool(SECRET_NAME.search(text[max(0, a - 24) : a]) or ACCESS_KEY.fullmatch(text, a, b)):
-                        rows.append((doc_id, a, _features(text, a, b)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "features"]).astype({"doc_id": "Int64"})
-
-    return saved(texts.select("doc_id", "text").mapInPandas(label, "doc_id long, start int, features array<double>"), "labelled-tokens")
-
+                    private = bool(SECRET_NAME.search(text[max(0, a - 24) : a]) or ACCESS_KEY.fullmatch(text, a, b))
+                    found[_features(text, a, b), private, held_back] += 1
+            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["features", "private", "held_back", "n"])
 
-def _sampled(tokens: DataFrame, most: int) -> np.ndarray:
-    rows = tokens.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(most).select("features").toPandas()
-    return np.array(rows["features"].tolist())
+    counted = docs.where("text IS NOT NULL").select("text").mapInPandas(count, "features array<int>, private boolean, held_back boolean, n long")
+    return counted.groupBy("features", "private", "held_back").agg(F.sum("n").alias("n"))
 
 
-def fit_private_data(
-    docs: DataFrame, max_documents: int = 20_000, max_tokens: int = 50_000, min_precision: float = 0.98
-) -> PrivateDataModel:
-    """Fit on at most ``max_tokens`` tokens, up to half of them private.
+def fit_private_data(docs: DataFrame, min_precision: float = 0.98) -> PrivateDataModel:
+    """Fit on the tokens of all documents.
 
-    Private tokens are searched in all documents, so that rare ones are learned
-    too; ordinary ones come from up to ``max_documents`` documents, picked by a
-    hash of their id.  A quarter of each is held back to set the threshold, at
-    the precision that their shares in the corpus give.  Without both private
-    and ordinary tokens only the checked kinds are found.
+    Those of a quarter of the texts are held back to set the threshold.
+    Without both private and ordinary tokens only the checked kinds are found.
     """
-    some = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = docs.where("text IS NOT NULL")
-    all_private = _labelled_tokens(texts.where(F.col("text").rlike(MAY_LABEL)), True)
-    all_ordinary = _labelled_tokens(texts.join(F.broadcast(some), "doc_id"), False)
-    private = _sampled(all_private, max_tokens // 2)
-    ordinary = _sampled(all_ordinary, max_tokens - len(private))
-    if not len(private) or not len(ordinary):
+    # One row per combination of levels, however many documents there are.
+    cells = labelled_tokens(docs).orderBy("features", "private", "held_back").toPandas()
+    private, held_back, n = (cells[c].to_numpy(t) for c, t in (("private", bool), ("held_back", bool), ("n", float)))
+    if private.all() or not private.any():
         return PrivateDataModel(None, 1.0)
-    # How many ordinary tokens of the corpus one of the sample stands for, per private one.
-    unseen = max(1.0, docs.count() / max_documents)
-    weight = unseen * all_ordinary.count() / len(ordinary) * len(private) / all_private.count()
-    held_back = lambda x: np.arange(len(x)) % 4 == 3
-    known, plain = private[~held_back(private)], ordinary[~held_back(ordinary)]
+    x, known = np.array(cells["features"].tolist(), float), ~held_back
+    for label in (private, ~private):
+        if not (known & label).any():
+            known = known | label
     # Few private tokens count several times, or the trees would pass over them.
-    known = np.repeat(known, max(1, len(plain) // (10 * len(known))), axis=0)
-    trees = fit_boosted_trees(np.concatenate([known, plain]), np.repeat([1.0, 0.0], [len(known), len(plain)]))
-    chance = lambda x: trees.probability(x[held_back(x)])
-    right, wrong = chance(private), chance(ordinary)
-    precise = lambda t: (1 - min_precision) * (right >= t).sum() >= min_precision * weight * (wrong >= t).sum()
+    more = max(1.0, n[known & ~private].sum() / (10 * n[known & private].sum()))
+    trees = fit_boosted_trees(x[known], private[known].astype(float), np.where(private, more * n, n)[known])
+    chance = trees.probability(x)
+    above = lambda t, label: n[held_back & label & (chance >= t)].sum()
+    precise = lambda t: (1 - min_precision) * above(t, private) >= min_precision * above(t, ~private)
     return PrivateDataModel(trees, float(next((t for t in np.arange(0.5, 1, 0.05) if precise(t)), 0.95)))
 
 

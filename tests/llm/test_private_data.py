@@ -59,10 +59,16 @@ def test_rare_credentials_are_learned(documents):
     code = lambda: "".join(rng.choices("0123456789abcdef", k=20))
     rows = [(i, f"in {rng.randrange(1900, 2030)} there were {rng.randrange(500)} of them") for i in range(3000)]
     rows += [(5000 + i, f"use password={code()} here") for i in range(3)]
-    model = private_data.fit_private_data(documents(rows), max_documents=300, max_tokens=400)
+    model = private_data.fit_private_data(documents(rows))
     assert private_data.find_private(f"password={code()} since 1999", model) == [("secret", 9, 29)]
 
 
+def test_tokens_of_all_documents_are_counted(documents):
+    rows = [(i, f"number {1000 + i % 7}" + (" and token=ab12cd34ef" if i % 1000 == 0 else "")) for i in range(25_000)]
+    counts = private_data.labelled_tokens(documents(rows)).groupBy("private").sum("n").collect()
+    assert {r[0]: r[1] for r in counts} == {False: 25_000, True: 25}
+
+
 def test_credentials_of_letters_alone(documents, corpus):
     rng = random.Random(11)
     phrase = lambda: "".join("".join(rng.choices("abcdefghij", k=6)).capitalize() for _ in range(3))
