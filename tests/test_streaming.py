@@ -10,6 +10,7 @@ from aerolake.operators.normalize import staged_status_events
 from aerolake.sources.bookings import valid_events
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
+from aerolake.streaming import inbox as inboxes
 from aerolake.streaming import jobs
 from compare import assert_same, rows_of
 
@@ -71,3 +72,24 @@ def test_ingest_archives_every_file_it_read(spark, tmp_path, waves):
     assert len([p for p in archive.rglob("*") if p.is_file() and not p.name.endswith(".crc")]) == 15
     expected = staged_status_events(valid_events(lines))
     assert_same(rows_of(jobs.ingested_status_events(spark, root)), rows_of(expected))
+
+
+def test_files_are_listed_by_few_tasks(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.json").write_text("x\n")
+    given, seen = spark.conf.get(inboxes.LISTING_TASKS), []
+    note = lambda lines, batch_id: seen.append(int(spark.conf.get(inboxes.LISTING_TASKS)))
+    inboxes.run_available(spark, str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), note)
+    assert len(seen) == 1 and seen[0] <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(inboxes.LISTING_TASKS) == given
+
+
+@pytest.mark.parametrize(("job", "table"), [(jobs.ingest_new_files, "ingest"), (jobs.monitor_delivery_quality, "stream")])
+def test_rejected_lines_are_numbered_and_no_other_text_is_kept(spark, tmp_path, monkeypatch, job, table):
+    deliver(tmp_path / "inbox", {"a.json": ["{}", "", "{}", "made-up damaged line"], "b.json": ["[]", "{}"]})
+    numbered, number = [], jobs.number_lines
+    monkeypatch.setattr(jobs, "number_lines", lambda raw, some: numbered.append(raw.where("value IS NOT NULL").count()) or number(raw, some))
+    job(spark, str(tmp_path / "inbox"), str(tmp_path / "warehouse"), str(tmp_path / "checkpoint"))
+    rows = Warehouse(spark, str(tmp_path / "warehouse")).read_batches(f"{table}/quarantine").collect()
+    assert {(r.file_name, r.line_no, r.value) for r in rows} == {("a.json", 2, ""), ("a.json", 4, "made-up damaged line"), ("b.json", 1, "[]")}
+    assert numbered == [3]
