@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -78,6 +79,18 @@ def test_credentials_of_letters_alone(documents, corpus):
     assert private_data.find_private("colour=yellow", model) == []
 
 
+def test_a_form_of_credentials_in_few_texts_is_learned(documents, corpus):
+    rng = random.Random(12)
+    phrase = lambda: "".join("".join(rng.choices("abcdefghij", k=6)).capitalize() for _ in range(3))
+    ordinary = corpus + [(1000 + i, f"group={phrase()} and more") for i in range(100)]
+    # Made-up credentials.  Wherever their texts are dealt to, the trees learn from them.
+    texts = [f"password='{phrase()}' and more" for _ in range(240)]
+    for part in range(4):
+        rows = ordinary + [(2000 + i, t) for i, t in enumerate(texts) if zlib.crc32(t.encode()) % 4 == part]
+        model = private_data.fit_private_data(documents(rows))
+        assert private_data.find_private("password='CorrectHorseBattery'", model) == [("secret", 10, 29)]
+
+
 def test_redaction_keeps_everything_else(documents, corpus):
     rows = [(i, t, "k", len(t)) for i, t in corpus] + [(None, "write to a.b@c.de now", "k", 0), (5, None, None, None)]
     got = private_data.redact_documents(documents(rows, "doc_id long, text string, spans string, n_chars long"))
