@@ -50,6 +50,21 @@ def test_second_delivery_refreshes_reports_incrementally(spark, sf0001, scratch)
     assert_same(rows_of(report_from_warehouse(spark, warehouse)), rows_of(full))
 
 
+def test_report_comes_from_the_saved_sums_while_the_stores_stay(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    seed_warehouse(spark, scratch, t.flights, t.passengers, t.history, t.airport_lines)
+    cut = F.lit(SPLIT).cast("timestamp")
+    run_delivery(spark, scratch, Delivery("early", t.booking_lines.where(F.col("received_at") < cut)))
+    report = report_from_warehouse(spark, scratch)
+    assert all(f"/{REPORT_STATE}/" in f for f in report.inputFiles())
+    assert_same(rows_of(report), rows_of(weekday_season_report(*current_stores(Warehouse(spark, scratch)))))
+    # Stores that changed since the last reports are read themselves.
+    run_delivery(spark, scratch, Delivery("late", t.booking_lines.where(F.col("received_at") >= cut)), stop_after="load_history")
+    report = report_from_warehouse(spark, scratch)
+    assert not any(f"/{REPORT_STATE}/" in f for f in report.inputFiles())
+    assert_same(rows_of(report), rows_of(weekday_season_report(*current_stores(Warehouse(spark, scratch)))))
+
+
 def _stores(warehouse, spark):
     return [rows_of(df) for df in current_stores(Warehouse(spark, warehouse))]
 
